@@ -173,8 +173,10 @@ def keep_known_keys(held_rows: DataFrame, kept_rows: DataFrame, user: str = "use
 def rejected_rows(held_rows: DataFrame, validation: DataFrame) -> DataFrame:
     """Held rows not in ``validation``; all shared columns are compared, nulls equal to nulls."""
     cols = [c for c in held_rows.columns if c in validation.columns]
-    cond = [held_rows[c].eqNullSafe(validation[c]) for c in cols]
-    return held_rows.join(validation, cond, "left_anti")
+    # Renamed so the condition stays unambiguous when validation derives from held_rows.
+    other = validation.select(*[F.col(c).alias(f"_v_{c}") for c in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in cols]
+    return held_rows.join(other, cond, "left_anti")
 
 
 def return_to_train(kept_rows: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -182,17 +184,19 @@ def return_to_train(kept_rows: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept_rows.unionByName(rejected)
 
 
-def train_validation_split(df: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
-    """Add ``is_validation`` to every row: held out and with a known user and item.
+def flag_validation(drawn: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` plus is_validation for rows already drawn by ``stratified_holdout``.
 
     Only the held rows (about p of the data) go through the key joins; the
     kept rows pass straight through.
     """
-    drawn = stratified_holdout(df, p=p, seed=seed)
     kept = drawn.where(~F.col("held"))
     held = drawn.where(F.col("held"))
     flagged = known_key_flags(held, kept)
-    out_cols = df.columns + ["is_validation"]
-    return kept.withColumn("is_validation", F.lit(False)).select(*out_cols).unionByName(
-        flagged.select(*out_cols)
-    )
+    out_cols = list(columns) + ["is_validation"]
+    return kept.withColumn("is_validation", F.lit(False)).select(*out_cols).unionByName(flagged.select(*out_cols))
+
+
+def train_validation_split(df: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
+    """Add ``is_validation`` to every row: held out and with a known user and item."""
+    return flag_validation(stratified_holdout(df, p=p, seed=seed), df.columns)

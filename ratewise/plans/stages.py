@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.columns import epoch_to_utc
 from ratewise.operators.cleaning import clean_ratings, cleaning_counts
 from ratewise.operators.joins import attach_items
-from ratewise.operators.split import train_validation_split
+from ratewise.operators.split import flag_validation, stratified_holdout
 from ratewise.plans.store import TableStore
 from ratewise.session import prepare
 from ratewise.sources import catalog_lines as cat
@@ -97,15 +97,22 @@ class Stages:
     # Split -------------------------------------------------------------------------
 
     @cached_property
-    def split(self) -> DataFrame:
-        """All rows with is_validation; the train and validation tables are written separately."""
-        if not (self.store.exists("train") and self.store.exists("validation")):
+    def holdout(self) -> DataFrame:
+        """Attached rows in split form with stratum, draw and held (before unseen keys return)."""
+
+        def build() -> DataFrame:
             source = self.attached.select(
                 "user_id", "item_id", "rating", "title", "release_year", "genres", epoch_to_utc("epoch_s").alias("rated_at")
             )
-            flagged = self.store.materialize(
-                "split", lambda: train_validation_split(source, p=self.p, seed=self.seed).select(*SPLIT_COLUMNS, "is_validation")
-            )
+            return stratified_holdout(source, p=self.p, seed=self.seed)
+
+        return self.store.materialize("holdout", build)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """All rows with is_validation; the train and validation tables are written separately."""
+        if not (self.store.exists("train") and self.store.exists("validation")):
+            flagged = self.store.materialize("split", lambda: flag_validation(self.holdout, SPLIT_COLUMNS))
             self.store.materialize("train", lambda: flagged.where(~F.col("is_validation")).select(*SPLIT_COLUMNS))
             self.store.materialize("validation", lambda: flagged.where(F.col("is_validation")).select(*SPLIT_COLUMNS))
         return self.train.withColumn("is_validation", F.lit(False)).unionByName(

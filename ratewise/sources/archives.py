@@ -1,0 +1,58 @@
+"""Text lines of a named member inside many zip archives.
+
+Rating dumps are often shipped as zip archives holding ``ratings.dat`` and
+``movies.dat``. A zip archive cannot be split, so the unit of parallelism is
+the archive: Spark lists the archives with the ``binaryFile`` source and each
+task opens its archives and streams the member's lines in Arrow batches. Work
+grows with the number of archives; a single archive is read by one task
+(``binaryFile`` loads it whole, up to 2 GB), so very large inputs belong in
+plain text or Parquet.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+ARCHIVE_LINES_SCHEMA = "path STRING, line_no BIGINT, value STRING"
+
+BATCH_LINES = 65536
+
+
+def _member_lines(member: str, encoding: str):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    names = [n for n in archive.namelist() if n == member or n.endswith("/" + member)]
+                    for name in names:
+                        with archive.open(name) as handle:
+                            text = io.TextIOWrapper(handle, encoding=encoding, newline="\n")
+                            chunk: list[str] = []
+                            start = 1
+                            for line in text:
+                                chunk.append(line[:-1] if line.endswith("\n") else line)
+                                if len(chunk) == BATCH_LINES:
+                                    yield pd.DataFrame({"path": path, "line_no": range(start, start + len(chunk)), "value": chunk})
+                                    start += len(chunk)
+                                    chunk = []
+                            if chunk:
+                                yield pd.DataFrame({"path": path, "line_no": range(start, start + len(chunk)), "value": chunk})
+
+    return read
+
+
+def archive_lines(spark: SparkSession, paths: str | list[str], member: str, encoding: str = "utf-8") -> DataFrame:
+    """(path, line_no, value) for every line of ``member`` in every archive under ``paths``.
+
+    Lines keep a carriage return before the newline, so the line parsers see
+    the text as written.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    # One archive per partition row batch: keep batches of archives small.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    return files.select("path", "content").mapInPandas(_member_lines(member, encoding), ARCHIVE_LINES_SCHEMA)
