@@ -545,3 +545,34 @@ def analysis_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     st.split
     return models(spark, data_dir).leaderboard
 
+
+
+# Streams ---------------------------------------------------------------------------------
+
+
+def rating_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log ingested as a stream into the clean ratings table.
+
+    The stream's checkpoint and change tables live under the stage folder, so
+    a rerun resumes from the last committed micro-batch.
+    """
+    from ratewise.sources.tables import RATINGS, table_path
+    from ratewise.streaming import ingest
+
+    st = stages(spark, data_dir)
+    root = f"{st.store.root}/stream_ingest"
+    source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
+    ingest.ingest_ratings(spark, source, st.catalog.select("item_id"), root)
+    return ingest.read_ingested(spark, root)
+
+
+def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-item count and mean rating, kept from the rating stream."""
+    from ratewise.sources.tables import RATINGS, table_path
+    from ratewise.streaming import ingest
+
+    st = stages(spark, data_dir)
+    root = f"{st.store.root}/stream_item_stats"
+    source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
+    ingest.stream_item_stats(spark, source, st.catalog.select("item_id"), root)
+    return ingest.read_item_stats(spark, root)

@@ -477,3 +477,7 @@ SELECT CAST(position AS INTEGER) AS position, model, lam, rmse, rmse < 0.8649 AS
 
 STREAM_ITEM_STATS_SQL = STAGES_SQL + """
 SELECT item_id, CAST(count(*) AS BIGINT) AS n, avg(rating) AS avg_rating FROM clean GROUP BY item_id"""
+
+RATING_STREAM_INGEST_SQL = CLEAN_RATINGS_SQL
+
+ANALYSIS_ENTRY_SQL = MODEL_LEADERBOARD_SQL

@@ -35,6 +35,12 @@ from ratewise.plans.store import TableStore, list_children
 RATINGS_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, epoch_s BIGINT, received_at TIMESTAMP"
 
 
+def as_glob(path: str) -> str:
+    """A glob matching exactly ``path``, as the file stream source takes folders or globs only."""
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"
+
+
 def rating_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet rating log files at ``path`` (a folder or glob)."""
     reader = spark.readStream.schema(RATINGS_SCHEMA)
