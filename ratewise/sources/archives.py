@@ -52,7 +52,8 @@ def archive_lines(spark: SparkSession, paths: str | list[str], member: str, enco
     Lines keep a carriage return before the newline, so the line parsers see
     the text as written.
     """
+    # The file source packs small archives into one partition up to
+    # spark.sql.files.maxPartitionBytes and gives a larger archive a partition
+    # of its own, so one Arrow batch holds at most about that many bytes.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
-    # One archive per partition row batch: keep batches of archives small.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     return files.select("path", "content").mapInPandas(_member_lines(member, encoding), ARCHIVE_LINES_SCHEMA)
