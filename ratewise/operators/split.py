@@ -68,43 +68,37 @@ def _lexi_le(cols: list[F.Column], values: list) -> F.Column:
     return (c < v) | ((c == v) & _lexi_le(cols[1:], values[1:]))
 
 
-def stratified_holdout(
+def holdout_cutoffs(
     df: DataFrame,
     p: float = 0.1,
     seed: int = 1,
     rating: str = "rating",
     user: str = "user_id",
     item: str = "item_id",
-) -> DataFrame:
-    """Add ``stratum`` (1-4), ``draw`` and ``held`` to every row of ``df``.
+) -> dict:
+    """The few values that decide the holdout: rating cuts and each stratum's cut-off row.
 
-    held marks exactly ceil(p x n_s) rows of each stratum s: those first by
-    (draw, user, item). Runs a few small aggregate jobs to find the cut-offs;
-    the returned frame is a plain projection of ``df``.
+    Runs small aggregate jobs over ``df`` (which should be a written table, as
+    it is scanned up to four times) and returns a plain dict:
+    {"cuts": (lo, q1, q2, q3) or None, "cutoff": {stratum: [draw, user, item]}}.
     """
     cuts = rating_cuts(df, rating)
     if cuts is None:
-        return df.withColumn("stratum", F.lit(None).cast("int")).withColumn(
-            "draw", F.lit(None).cast("string")
-        ).withColumn("held", F.lit(None).cast("boolean"))
-    ranked = df.withColumn("stratum", stratum_of(F.col(rating), cuts)).withColumn("draw", draw_key(seed, user, item))
+        return {"cuts": None, "cutoff": {}}
+    ranked = df.select(
+        stratum_of(F.col(rating), cuts).alias("stratum"), draw_key(seed, user, item).alias("draw"), user, item
+    )
 
     # Level 1: rows per stratum and leading hex digits.
-    level1 = (
-        ranked.groupBy("stratum", F.substring("draw", 1, PREFIX).alias("b"))
-        .count()
-        .collect()
-    )
+    level1 = ranked.groupBy("stratum", F.substring("draw", 1, PREFIX).alias("b")).count().collect()
     sizes: dict[int, int] = {}
     per_stratum: dict[int, list[tuple[str, int]]] = {}
     for r in level1:
         sizes[r.stratum] = sizes.get(r.stratum, 0) + r["count"]
         per_stratum.setdefault(r.stratum, []).append((r.b, r["count"]))
-    targets = {s: ceil_fraction(p, n) for s, n in sizes.items()}
-    active = {s: t for s, t in targets.items() if t > 0}
+    active = {s: t for s, t in ((s, ceil_fraction(p, n)) for s, n in sizes.items()) if t > 0}
     if not active:
-        return ranked.withColumn("held", F.lit(False))
-
+        return {"cuts": cuts, "cutoff": {}}
     cut1 = {s: _bucket_cut(per_stratum[s], t) for s, t in active.items()}
 
     # Level 2: inside the one level-1 bucket of each stratum that holds its cut-off.
@@ -140,14 +134,43 @@ def stratified_holdout(
     for r in last_rows:
         if r._rn == cut2[r.stratum][1]:
             cutoff[r.stratum] = [r.draw, r[user], r[item]]
+    return {"cuts": cuts, "cutoff": cutoff}
 
+
+def apply_holdout(
+    df: DataFrame, cutoffs: dict, seed: int = 1, rating: str = "rating", user: str = "user_id", item: str = "item_id"
+) -> DataFrame:
+    """Add stratum, draw and held to every row: a projection with the cut-offs as literals."""
+    cuts = cutoffs["cuts"]
+    if cuts is None:
+        return df.withColumn("stratum", F.lit(None).cast("int")).withColumn(
+            "draw", F.lit(None).cast("string")
+        ).withColumn("held", F.lit(None).cast("boolean"))
+    ranked = df.withColumn("stratum", stratum_of(F.col(rating), cuts)).withColumn("draw", draw_key(seed, user, item))
     held = F.lit(False)
     keys = [F.col("draw"), F.col(user), F.col(item)]
-    for s, values in cutoff.items():
-        held = F.when(F.col("stratum") == s, _lexi_le(keys, values)).otherwise(held)
+    for s, values in cutoffs["cutoff"].items():
+        held = F.when(F.col("stratum") == int(s), _lexi_le(keys, values)).otherwise(held)
     return ranked.withColumn("held", F.coalesce(held, F.lit(False)))
 
 
+def stratified_holdout(
+    df: DataFrame,
+    p: float = 0.1,
+    seed: int = 1,
+    rating: str = "rating",
+    user: str = "user_id",
+    item: str = "item_id",
+) -> DataFrame:
+    """Add ``stratum`` (1-4), ``draw`` and ``held`` to every row of ``df``.
+
+    held marks exactly ceil(p x n_s) rows of each stratum s: those first by
+    (draw, user, item). Runs a few small aggregate jobs to find the cut-offs;
+    the returned frame is a plain projection of ``df``.
+    """
+    return apply_holdout(df, holdout_cutoffs(df, p, seed, rating, user, item), seed, rating, user, item)
+
+
 def known_key_flags(held_rows: DataFrame, kept_rows: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
     """Add ``is_validation`` to held rows: their item and their user each occur among kept rows.
 

@@ -209,30 +209,49 @@ def ladder_predictions(with_effects: DataFrame, mu: float) -> dict[str, Column]:
 def score_curves(validation: DataFrame, fit: BiasFit) -> DataFrame:
     """RMSE of every model at every penalty: model, lam, rmse.
 
-    One global aggregate over the validation rows: per model and penalty the
-    sum of squared errors, plus per model the count of null predictions. An
-    RMSE is null when any prediction of its model is null or there are no rows.
+    Each validation row carries four arrays of squared errors (one entry per
+    penalty); they are exploded by penalty index and summed per index, so the
+    aggregate has a handful of columns and stays in generated code. An RMSE is
+    null when any prediction of its model is null or there are no rows.
     """
     size = len(fit.lambdas)
     scored = attach_effects(validation.select("user_id", "item_id", "rating"), fit)
     preds = ladder_predictions(scored, fit.mu)
+    missing = F.array_repeat(F.lit(None).cast("double"), size)
     sq = scored.select(
-        "rating",
-        *[F.transform(p, lambda x: (F.col("rating") - x) * (F.col("rating") - x)).alias(f"se_{m}") for m, p in preds.items()],
+        *[
+            F.coalesce(F.transform(p, lambda x: (F.col("rating") - x) * (F.col("rating") - x)), missing).alias(m)
+            for m, p in preds.items()
+        ]
     )
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for m in MODELS:
-        aggs.append(F.count_if(F.col(f"se_{m}").isNull()).alias(f"null_{m}"))
-        aggs += [F.sum(F.col(f"se_{m}")[k]).alias(f"sse_{m}_{k}") for k in range(size)]
-    totals = sq.agg(*aggs)
-    points = []
-    for m in MODELS:
-        for k, lam in enumerate(fit.lambdas):
-            rmse = F.when(
-                (F.col(f"null_{m}") == 0) & (F.col("_rows") > 0), F.sqrt(F.col(f"sse_{m}_{k}") / F.col("_rows"))
+    per_k = sq.select(F.posexplode(F.arrays_zip(*[F.col(m) for m in MODELS])).alias("k", "e")).groupBy("k").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(F.col("e")[m]).alias(f"sse_{m}") for m in MODELS],
+        *[F.count_if(F.col("e")[m].isNull()).alias(f"null_{m}") for m in MODELS],
+    )
+    lams = fit.items.sparkSession.createDataFrame(
+        [(k, float(lam)) for k, lam in enumerate(fit.lambdas)], "k INT, lam DOUBLE"
+    )
+    # One row per penalty on both sides; a left join keeps every penalty when there are no rows.
+    joined = lams.join(per_k, "k", "left")
+    points = joined.select(
+        "lam",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m).alias("model"),
+                        F.when(
+                            (F.coalesce(F.col(f"null_{m}"), F.lit(0)) == 0) & (F.coalesce(F.col("_rows"), F.lit(0)) > 0),
+                            F.sqrt(F.col(f"sse_{m}") / F.col("_rows")),
+                        ).alias("rmse"),
+                    )
+                    for m in MODELS
+                ]
             )
-            points.append(F.struct(F.lit(m).alias("model"), F.lit(float(lam)).alias("lam"), rmse.alias("rmse")))
-    return totals.select(F.inline(F.array(*points)))
+        ),
+    )
+    return points.select("model", "lam", "rmse")
 
 
 def mean_only_rmse(validation: DataFrame, mu: float | None) -> DataFrame:

@@ -9,16 +9,18 @@ rerun after a stop resume from the last finished stage.
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc
-from ratewise.operators.cleaning import clean_ratings, cleaning_counts
+from ratewise.operators.cleaning import CLEAN_COLUMNS, cleaning_counts, current_ratings, with_reason
 from ratewise.operators.joins import attach_items
-from ratewise.operators.split import flag_validation, stratified_holdout
-from ratewise.plans.store import TableStore
+from ratewise.operators.split import apply_holdout, flag_validation, holdout_cutoffs
+from ratewise.plans.store import TableStore, path_exists
 from ratewise.session import prepare
 from ratewise.sources import catalog_lines as cat
 from ratewise.sources.tables import (
@@ -72,10 +74,17 @@ class Stages:
         """One current valid rating per (user_id, item_id)."""
         if not self.store.exists("clean_ratings"):
             ratings = read_ratings(self.spark, self.data_dir)
-            clean, quarantine = clean_ratings(ratings, self.catalog.select("item_id"))
-            q = self.store.materialize("rating_quarantine", lambda: quarantine)
-            kept = self.store.write(clean, "clean_ratings")
-            counts = cleaning_counts(ratings.count(), q.count(), kept.count())
+            checked = with_reason(ratings, self.catalog.select("item_id")).persist(StorageLevel.MEMORY_AND_DISK)
+            # Both outputs come from one validated scan of the log; the cache is dropped afterwards.
+            q = self.store.materialize(
+                "rating_quarantine", lambda: checked.where(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
+            )
+            kept = self.store.write(
+                current_ratings(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)), "clean_ratings"
+            )
+            n_read = checked.count()
+            checked.unpersist()
+            counts = cleaning_counts(n_read, q.count(), kept.count())
             self.store.materialize("cleaning_counts", lambda: self.spark.createDataFrame([counts]))
         return self.store.read("clean_ratings")
 
@@ -96,37 +105,56 @@ class Stages:
 
     # Split -------------------------------------------------------------------------
 
+    def _split_source(self) -> DataFrame:
+        return self.attached.select(
+            "user_id", "item_id", "rating", "title", "release_year", "genres", epoch_to_utc("epoch_s").alias("rated_at")
+        )
+
+    @cached_property
+    def holdout_cutoffs(self) -> dict:
+        """The rating cuts and per-stratum cut-off rows of the holdout, kept as a one-row table."""
+        if not self.store.exists("holdout_cutoffs"):
+            found = holdout_cutoffs(self.attached, p=self.p, seed=self.seed)
+            self.store.materialize(
+                "holdout_cutoffs", lambda: self.spark.createDataFrame([(json.dumps(found),)], "cutoffs STRING")
+            )
+        found = json.loads(self.store.read("holdout_cutoffs").first().cutoffs)
+        found["cutoff"] = {int(s): v for s, v in found["cutoff"].items()}
+        return found
+
     @cached_property
     def holdout(self) -> DataFrame:
-        """Attached rows in split form with stratum, draw and held (before unseen keys return)."""
+        """Split-form rows with stratum, draw and held (before unseen keys return): a projection."""
+        return apply_holdout(self._split_source(), self.holdout_cutoffs, seed=self.seed)
 
-        def build() -> DataFrame:
-            source = self.attached.select(
-                "user_id", "item_id", "rating", "title", "release_year", "genres", epoch_to_utc("epoch_s").alias("rated_at")
-            )
-            return stratified_holdout(source, p=self.p, seed=self.seed)
+    @cached_property
+    def _split_path(self) -> str:
+        """The split written once, partitioned by is_validation; train and validation are its partitions."""
+        self.store.materialize(
+            "split",
+            lambda: flag_validation(self.holdout, SPLIT_COLUMNS),
+            partition_by=["is_validation"],
+        )
+        return self.store.finished_path("split")
 
-        return self.store.materialize("holdout", build)
+    def _part(self, flag: bool) -> DataFrame:
+        part = f"{self._split_path}/is_validation={'true' if flag else 'false'}"
+        if not path_exists(self.spark, part):
+            # A split with no rows on this side writes no partition folder.
+            return self.spark.createDataFrame([], self._split_source().schema)
+        return self.spark.read.parquet(part).select(*SPLIT_COLUMNS)
 
     @cached_property
     def split(self) -> DataFrame:
-        """All rows with is_validation; the train and validation tables are written separately."""
-        if not (self.store.exists("train") and self.store.exists("validation")):
-            flagged = self.store.materialize("split", lambda: flag_validation(self.holdout, SPLIT_COLUMNS))
-            self.store.materialize("train", lambda: flagged.where(~F.col("is_validation")).select(*SPLIT_COLUMNS))
-            self.store.materialize("validation", lambda: flagged.where(F.col("is_validation")).select(*SPLIT_COLUMNS))
+        """All rows with is_validation."""
         return self.train.withColumn("is_validation", F.lit(False)).unionByName(
             self.validation.withColumn("is_validation", F.lit(True))
         )
 
     @cached_property
     def train(self) -> DataFrame:
-        if not self.store.exists("train"):
-            self.split
-        return self.store.read("train")
+        return self._part(False)
 
     @cached_property
     def validation(self) -> DataFrame:
-        if not self.store.exists("validation"):
-            self.split
-        return self.store.read("validation")
+        return self._part(True)

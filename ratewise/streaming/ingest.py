@@ -90,18 +90,23 @@ def ingest_ratings(spark: SparkSession, source: DataFrame, known_items: DataFram
 
 
 def _read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """Union of the finished per-batch tables of ``name`` with their batch_id."""
+    """The finished per-batch tables of ``name`` as one scan, with their batch_id.
+
+    All finished folders go to one Parquet relation, so the plan does not grow
+    with the number of micro-batches.
+    """
     store = TableStore(spark, root)
-    parts = []
+    paths = []
     for child in list_children(spark, f"{root}/{name}"):
-        if child.startswith("batch_id=") and store.exists(f"{name}/{child}"):
-            parts.append(store.read(f"{name}/{child}").withColumn("batch_id", F.lit(int(child.split("=", 1)[1]))))
-    if not parts:
+        if child.startswith("batch_id="):
+            path = store.finished_path(f"{name}/{child}")
+            if path is not None:
+                paths.append(path)
+    if not paths:
         return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return spark.read.parquet(*paths).withColumn(
+        "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint")
+    )
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
