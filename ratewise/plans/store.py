@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.session import checkpoint_dir
 
@@ -50,17 +51,19 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the input files' names, sizes and modification times.
 
-    Reads file metadata only (the binary content column is never selected), so a
-    changed input gets a new set of stage tables instead of stale ones.
+    Reads file metadata only (the binary content column is never selected) and
+    folds it into one row on the executors, so the driver receives the same
+    few values for ten files or a hundred thousand. A changed input gets a new
+    set of stage tables instead of stale ones.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
-    )
-    text = json.dumps([[r.path, r.length, str(r.modificationTime)] for r in listing])
+    meta = spark.read.format("binaryFile").load(paths)
+    row = meta.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.max("modificationTime").cast("string").alias("t"),
+        F.sum("length").alias("size"),
+    ).first()
+    text = json.dumps([sorted(paths), row.n, row.h, row.t, row.size])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 

@@ -13,11 +13,14 @@ Invalid rows are quarantined by a second, stateless query with its own
 checkpoint, again one folder per batch id, so each row is written once.
 
 ``stream_item_stats`` keeps a running count and mean per item where a re-rating
-replaces the pair's earlier rating. A per-pair state in
-``applyInPandasWithState`` turns each change of a pair's current rating into a
-delta (count +1 for a new pair, rating difference for a replaced one); a
-micro-batch sums the deltas per item and adds them to the previous version of
-the item table, written as one version per batch id.
+replaces the pair's earlier rating. A per-user state in
+``applyInPandasWithState`` (the user's current rating of each item it rated)
+turns each change of a pair's current rating into a delta (count +1 for a new
+pair, rating difference for a replaced one); keying by user rather than by
+pair keeps the Python calls to one per active user and batch, and a user's
+state is bounded by the items that user rated. A micro-batch sums the deltas
+per item (combined map-side) and adds them to the previous version of the
+item table, written as one version per batch id.
 """
 
 from __future__ import annotations
@@ -128,26 +131,50 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # Running item statistics ---------------------------------------------------------------
 
 _DELTA_SCHEMA = "item_id BIGINT, dn BIGINT, dsum DOUBLE"
-_PAIR_STATE = "epoch_s BIGINT, received_us BIGINT, rating DOUBLE"
-
-
-def _pair_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (user_id, item_id): emit the change of the pair's current rating as an item delta."""
-    best = state.get if state.exists else None
-    old_rating = best[2] if best is not None else None
-    for pdf in batches:
-        for e, r_us, rating in zip(pdf["epoch_s"], pdf["received_us"], pdf["rating"]):
-            candidate = (int(e), int(r_us), float(rating))
-            if best is None or candidate > tuple(best):
-                best = candidate
-    if best is None:
+_USER_STATE = "items ARRAY<BIGINT>, epochs ARRAY<BIGINT>, received ARRAY<BIGINT>, ratings ARRAY<DOUBLE>"
+
+
+def _user_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per user: merge the batch into the user's current ratings and emit item deltas.
+
+    The state holds the user's current rating of every item (the winner by
+    epoch_s, received_at, rating). A new pair adds (1, rating) to its item; a
+    replaced rating adds (0, new - old). Calls are per user and batch, not per
+    rating, and the merge is a dictionary pass over the user's new rows.
+    """
+    current: dict[int, tuple[int, int, float]] = {}
+    if state.exists:
+        items, epochs, received, ratings = state.get
+        current = {int(i): (int(e), int(r), float(v)) for i, e, r, v in zip(items, epochs, received, ratings)}
+    before = {item: value[2] for item, value in current.items()}
+    touched = set()
+    for batch in batches:
+        for item, e, r, v in zip(batch["item_id"], batch["epoch_s"], batch["received_us"], batch["rating"]):
+            item, cand = int(item), (int(e), int(r), float(v))
+            touched.add(item)
+            old = current.get(item)
+            if old is None or cand > old:
+                current[item] = cand
+    if not touched:
         return
-    state.update(best)
-    new_rating = best[2]
-    if old_rating is None:
-        yield pd.DataFrame({"item_id": [key[1]], "dn": [1], "dsum": [new_rating]})
-    elif new_rating != old_rating:
-        yield pd.DataFrame({"item_id": [key[1]], "dn": [0], "dsum": [new_rating - old_rating]})
+    state.update(
+        (
+            list(current),
+            [v[0] for v in current.values()],
+            [v[1] for v in current.values()],
+            [v[2] for v in current.values()],
+        )
+    )
+    out_items, out_dn, out_dsum = [], [], []
+    for item in touched:
+        new_rating = current[item][2]
+        old_rating = before.get(item)
+        if old_rating is None:
+            out_items.append(item), out_dn.append(1), out_dsum.append(new_rating)
+        elif new_rating != old_rating:
+            out_items.append(item), out_dn.append(0), out_dsum.append(new_rating - old_rating)
+    if out_items:
+        yield pd.DataFrame({"item_id": out_items, "dn": out_dn, "dsum": out_dsum})
 
 
 def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataFrame, root: str) -> None:
@@ -157,8 +184,8 @@ def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataF
     valid = checked.where(F.col("reason").isNull()).select(
         "user_id", "item_id", "epoch_s", F.unix_micros("received_at").alias("received_us"), "rating"
     )
-    deltas = valid.groupBy("user_id", "item_id").applyInPandasWithState(
-        _pair_deltas, _DELTA_SCHEMA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+    deltas = valid.groupBy("user_id").applyInPandasWithState(
+        _user_deltas, _DELTA_SCHEMA, _USER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
