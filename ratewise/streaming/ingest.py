@@ -14,15 +14,16 @@ checkpoint, again one folder per batch id, so each row is written once.
 
 ``stream_item_stats`` keeps a running count and mean per item where a re-rating
 replaces the pair's earlier rating. A state in ``applyInPandasWithState``
-keyed by (user, item bucket), holding the user's current rating of each item of
-that bucket, turns each change of a pair's current rating into a delta (count
+keyed by (user, item block), holding the user's current rating of each item of
+that block, turns each change of a pair's current rating into a delta (count
 +1 for a new pair, rating difference for a replaced one). Every pair maps to
-exactly one key. Keying by user rather than by pair keeps the Python calls to
-about one per active user and batch; the item bucket (a hash of the item into
-``ITEM_BUCKETS``) splits the state of a user who rated a large share of all
-items into that many bounded pieces. A micro-batch sums the deltas per item
-(combined map-side) and adds them to the previous version of the item table,
-written as one version per batch id.
+exactly one key. An item block is a range of 2^ITEM_BLOCK_BITS item ids, so one
+key's state holds at most that many ratings however many items a user rates,
+while a user whose items share a block (the usual case for dense ids) stays
+one key: the Python calls are about one per active user and batch, not one
+per pair. A micro-batch sums the deltas per item (combined map-side) and adds
+them to the previous version of the item table, written as one version per
+batch id.
 """
 
 from __future__ import annotations
@@ -133,15 +134,15 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # Running item statistics ---------------------------------------------------------------
 
 _DELTA_SCHEMA = "item_id BIGINT, dn BIGINT, dsum DOUBLE"
-# Pieces the per-user state is split into, by a hash of the item; fixed, as it keys the saved state.
-ITEM_BUCKETS = 64
+# Item ids per state key are at most 2 ** ITEM_BLOCK_BITS; fixed, as it keys the saved state.
+ITEM_BLOCK_BITS = 20
 _USER_STATE = "items ARRAY<BIGINT>, epochs ARRAY<BIGINT>, received ARRAY<BIGINT>, ratings ARRAY<DOUBLE>"
 
 
 def _user_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per user and item bucket: merge the batch into the current ratings and emit item deltas.
+    """Per user and item block: merge the batch into the current ratings and emit item deltas.
 
-    The state holds the user's current rating of every item of the bucket (the
+    The state holds the user's current rating of every item of the block (the
     winner by epoch_s, received_at, rating). A new pair adds (1, rating) to its
     item; a replaced rating adds (0, new - old). Calls are per key and batch,
     not per rating, and the merge is a dictionary pass over the key's new rows.
@@ -188,8 +189,8 @@ def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataF
     valid = checked.where(F.col("reason").isNull()).select(
         "user_id", "item_id", "epoch_s", F.unix_micros("received_at").alias("received_us"), "rating"
     )
-    keyed = valid.withColumn("item_bucket", F.pmod(F.xxhash64("item_id"), F.lit(ITEM_BUCKETS)))
-    deltas = keyed.groupBy("user_id", "item_bucket").applyInPandasWithState(
+    keyed = valid.withColumn("item_block", F.shiftright("item_id", ITEM_BLOCK_BITS))
+    deltas = keyed.groupBy("user_id", "item_block").applyInPandasWithState(
         _user_deltas, _DELTA_SCHEMA, _USER_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
