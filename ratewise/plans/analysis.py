@@ -470,7 +470,8 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages(spark, data_dir)
     return st.store.materialize(
-        "nested_leaderboard", lambda: tuning.nested_holdout_leaderboard(spark, st.train, st.validation)
+        "nested_leaderboard",
+        lambda: tuning.nested_holdout_leaderboard(spark, st.train, st.validation, curves=models(spark, data_dir).curves),
     )
 
 

@@ -109,6 +109,7 @@ def nested_holdout_leaderboard(
     seed: int = 2,
     p: float = 0.1,
     target: float = TARGET_RMSE,
+    curves: DataFrame | None = None,
 ) -> DataFrame:
     """Leaderboard whose penalties are tuned on a second split of train.
 
@@ -116,6 +117,11 @@ def nested_holdout_leaderboard(
     each model's lambda is chosen on the tune rows with effects fitted on the
     fit rows, then the model is refitted on all train rows at that lambda and
     scored on the untouched validation rows.
+
+    ``curves`` may pass the train/validation tuning curves over a grid that
+    holds ``lambdas`` and 0. Every chosen lambda is then already a point of
+    those curves (the refit at one penalty is that penalty's entry of the
+    array fit), so the points are read instead of fitting again.
     """
     grid = lambdas if lambdas is not None else lambda_grid()
     inner = train_validation_split(train, p=p, seed=seed).checkpoint(eager=True)
@@ -123,7 +129,10 @@ def nested_holdout_leaderboard(
     tune_rows = inner.where(F.col("is_validation")).drop("is_validation")
     chosen = {r.model: r.lam for r in best_lambda(tuning_curves(fit_rows, tune_rows, grid)).collect()}
     final_grid = sorted({0.0, *chosen.values()})
-    scored = {(r.model, r.lam): r.rmse for r in tuning_curves(train, validation, final_grid).collect()}
+    if curves is None:
+        curves = tuning_curves(train, validation, final_grid)
+    picked = curves.where(F.col("lam").isin(final_grid))  # 4 x len(final_grid) rows
+    scored = {(r.model, r.lam): r.rmse for r in picked.collect()}
     plain = {m: scored.get((m, 0.0)) for m in MODELS}
     best = {m: (lam, scored.get((m, lam))) for m, lam in chosen.items()}
     mean_rmse = mean_only_rmse(validation, train_mean(train)).first()[0]

@@ -94,3 +94,23 @@ def test_best_lambda_prefers_smaller_on_ties(spark):
     assert best == {"item": (0.25, 0.8), "full": (1.0, 0.7)}
     flags = {(r.model, r.lam): r.is_best for r in tuning.flag_best_lambda(curves).collect()}
     assert flags[("item", 0.25)] and flags[("item", 0.5)] and not flags[("item", 0.0)] and not flags[("full", 0.0)]
+
+
+def test_nested_leaderboard_reads_points_of_given_curves(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for u in range(60):
+        for i in rng.sample(range(25), rng.randint(2, 9)):
+            rows.append((u, i, rng.randint(1, 10) / 2, 1990 + i % 4, ["A|B", "B", "C", "(no genres listed)"][i % 4]))
+    train = spark.createDataFrame(rows[:-40], SCHEMA)
+    val = spark.createDataFrame([r[:3] for r in rows[-40:]], "user_id bigint, item_id bigint, rating double")
+    grid = [0.0, 0.5, 1.0, 3.0]
+    refit = tuning.nested_holdout_leaderboard(spark, train, val, lambdas=grid)
+    reused = tuning.nested_holdout_leaderboard(spark, train, val, lambdas=grid, curves=tuning.tuning_curves(train, val, grid))
+    a = sorted(refit.collect())
+    b = sorted(reused.collect())
+    assert [r[:3] for r in a] == [r[:3] for r in b]
+    for x, y in zip(a, b):
+        assert (x.rmse is None and y.rmse is None) or x.rmse == pytest.approx(y.rmse, rel=1e-12)
