@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, split, stats
+from ratewise.operators import approx, distributions, genres, profile, ranking, residuals, split, stats
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
@@ -89,6 +89,13 @@ class Models:
 
         return self.st.store.materialize(f"scored/lam={lam}", build)
 
+    def train_residuals(self, lam: float) -> DataFrame:
+        """Train rows with the full model's residual at ``lam``, written as a table."""
+        return self.st.store.materialize(
+            f"train_residuals/lam={lam}",
+            lambda: bm.full_residuals(self.st.train, self.fit([lam]), keep=["rated_at", "genres"]),
+        )
+
 
 _MODELS: dict[int, Models] = {}
 
@@ -475,6 +482,16 @@ def nested_holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def temporal_drift(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """Mean residual of the full model on train per month of rating: is a time effect worth adding?"""
+    return residuals.monthly_drift(models(spark, data_dir).train_residuals(lam))
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """Per user and genre, the user's shrunk mean residual after the full model: a personalised term."""
+    return residuals.genre_affinity(models(spark, data_dir).train_residuals(lam), lam)
+
+
 def fit_joint_bias_model(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
     return joint_fit(_train(spark, data_dir), lam)
 

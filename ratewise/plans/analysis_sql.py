@@ -481,3 +481,33 @@ SELECT item_id, CAST(count(*) AS BIGINT) AS n, avg(rating) AS avg_rating FROM cl
 RATING_STREAM_INGEST_SQL = CLEAN_RATINGS_SQL
 
 ANALYSIS_ENTRY_SQL = MODEL_LEADERBOARD_SQL
+
+# Train rows with the residual of the full model at lambda 1.75 (null where a genre effect is missing).
+_TRAIN_RESIDUALS = """
+, trows AS (
+  SELECT row_number() OVER () AS row_id, * FROM train
+), tgenre AS (
+  SELECT t.row_id, avg(bg.b_genre) AS g_mean, count(*) = count(bg.b_genre) AS complete
+  FROM (SELECT row_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM trows) t
+  LEFT JOIN bg ON bg.genre = t.genre GROUP BY t.row_id
+), tres AS (
+  SELECT t.user_id, t.item_id, t.rated_at, t.genres,
+         t.rating - (mu.mu + bi.b_item + bu.b_user + byear.b_year + CASE WHEN tg.complete THEN tg.g_mean END)
+           AS residual
+  FROM trows t CROSS JOIN mu
+  LEFT JOIN bi ON bi.item_id = t.item_id
+  LEFT JOIN bu ON bu.user_id = t.user_id
+  LEFT JOIN byear ON byear.release_year IS NOT DISTINCT FROM t.release_year
+  LEFT JOIN tgenre tg ON tg.row_id = t.row_id
+)"""
+
+TEMPORAL_DRIFT_SQL = STAGES_SQL + _models_sql(_FULL_LAMBDA) + _TRAIN_RESIDUALS + """
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n,
+       avg(residual) AS mean_residual, sqrt(avg(residual * residual)) AS rmse
+FROM tres WHERE residual IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+USER_GENRE_AFFINITY_SQL = STAGES_SQL + _models_sql(_FULL_LAMBDA) + _TRAIN_RESIDUALS + """
+SELECT user_id, genre, CAST(count(*) AS BIGINT) AS n, sum(residual) / (count(*) + 1.75) AS affinity
+FROM (SELECT user_id, residual, unnest(list_distinct(string_split(genres, '|'))) AS genre
+      FROM tres WHERE residual IS NOT NULL)
+GROUP BY user_id, genre"""

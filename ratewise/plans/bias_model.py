@@ -271,6 +271,18 @@ def predict(validation: DataFrame, fit: BiasFit, k: int = 0) -> DataFrame:
     )
 
 
+def full_residuals(rows: DataFrame, fit: BiasFit, k: int = 0, keep: list[str] | None = None) -> DataFrame:
+    """Rows with ``residual``: rating minus the full model's prediction at penalty index k.
+
+    ``keep`` names further columns of ``rows`` to carry along. The residual is
+    null where the prediction is (a key unseen in the fit).
+    """
+    extra = list(keep or [])
+    scored = attach_effects(rows.select("user_id", "item_id", "rating", *extra), fit)
+    p_full = ladder_predictions(scored, fit.mu)["full"][k]
+    return scored.select("user_id", "item_id", "rating", *extra, (F.col("rating") - p_full).alias("residual"))
+
+
 def effects_of_rows(validation: DataFrame, fit: BiasFit, k: int = 0) -> DataFrame:
     """The four effects attached to each row at penalty index k."""
     scored = attach_effects(validation.select("user_id", "item_id"), fit)

@@ -13,13 +13,13 @@ NAMES = sorted(
 )
 
 # Jobs whose row order is part of their result.
-ORDERED = {"sort_ratings", "preview", "rating_frequencies", "genre_vocabulary", "items_per_genre",
+ORDERED = {"sort_ratings", "preview", "temporal_drift", "rating_frequencies", "genre_vocabulary", "items_per_genre",
            "ratings_per_genre", "genre_rating_stats", "items_per_genre_substring",
            "ratings_per_genre_substring", "genre_rating_stats_substring"}
 
 # The input with nulls, repeated rows and repeated keys gets the ingest and model jobs.
 ODD = ["clean_ratings", "current_catalog", "parse_rating_lines", "train_validation_split", "item_stats",
-       "genre_rating_stats_substring", "model_leaderboard", "predict"]
+       "genre_rating_stats_substring", "model_leaderboard", "predict", "temporal_drift", "user_genre_affinity"]
 
 
 def _check(spark, folder, name):
