@@ -14,16 +14,16 @@ checkpoint, again one folder per batch id, so each row is written once.
 
 ``stream_item_stats`` keeps a running count and mean per item where a re-rating
 replaces the pair's earlier rating. A state in ``applyInPandasWithState``
-keyed by (user, item block), holding the user's current rating of each item of
-that block, turns each change of a pair's current rating into a delta (count
-+1 for a new pair, rating difference for a replaced one). Every pair maps to
-exactly one key. An item block is a range of 2^ITEM_BLOCK_BITS item ids, so one
-key's state holds at most that many ratings however many items a user rates,
-while a user whose items share a block (the usual case for dense ids) stays
-one key: the Python calls are about one per active user and batch, not one
-per pair. A micro-batch sums the deltas per item (combined map-side) and adds
-them to the previous version of the item table, written as one version per
-batch id.
+keyed by a block of user ids and a block of item ids holds the current rating
+of every pair of the key's users and items; it turns each change of a pair's
+current rating into a delta (count +1 for a new pair, rating difference for a
+replaced one). Every pair maps to exactly one key. A block is a range of
+2^USER_BLOCK_BITS user ids and 2^ITEM_BLOCK_BITS item ids, so one key's state
+holds at most 2^(USER_BLOCK_BITS + ITEM_BLOCK_BITS) ratings however many items
+a user rates, while with dense ids a key gathers the pairs of several users:
+the Python calls are far fewer than one per pair or one per user. A
+micro-batch sums the deltas per item (combined map-side) and adds them to the
+previous version of the item table, written as one version per batch id.
 """
 
 from __future__ import annotations
@@ -134,50 +134,59 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # Running item statistics ---------------------------------------------------------------
 
 _DELTA_SCHEMA = "item_id BIGINT, dn BIGINT, dsum DOUBLE"
-# Item ids per state key are at most 2 ** ITEM_BLOCK_BITS; fixed, as it keys the saved state.
-ITEM_BLOCK_BITS = 20
-_USER_STATE = "items ARRAY<BIGINT>, epochs ARRAY<BIGINT>, received ARRAY<BIGINT>, ratings ARRAY<DOUBLE>"
-
-
-def _user_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per user and item block: merge the batch into the current ratings and emit item deltas.
-
-    The state holds the user's current rating of every item of the block (the
-    winner by epoch_s, received_at, rating). A new pair adds (1, rating) to its
-    item; a replaced rating adds (0, new - old). Calls are per key and batch,
-    not per rating, and the merge is a dictionary pass over the key's new rows.
+# User and item ids per state key: at most 2 ** USER_BLOCK_BITS users and 2 ** ITEM_BLOCK_BITS
+# items. Fixed, as they key the saved state.
+USER_BLOCK_BITS = 4
+ITEM_BLOCK_BITS = 16
+_PAIR_STATE = (
+    "users ARRAY<BIGINT>, items ARRAY<BIGINT>, epochs ARRAY<BIGINT>, received ARRAY<BIGINT>, ratings ARRAY<DOUBLE>"
+)
+
+
+def _pair_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per block of users and items: merge the batch into the current ratings and emit item deltas.
+
+    The state holds the current rating of every pair of the block (the winner
+    by epoch_s, received_at, rating). A new pair adds (1, rating) to its item;
+    a replaced rating adds (0, new - old). Calls are per key and batch, not per
+    rating, and the merge is a dictionary pass over the key's new rows.
     """
-    current: dict[int, tuple[int, int, float]] = {}
+    current: dict[tuple[int, int], tuple[int, int, float]] = {}
     if state.exists:
-        items, epochs, received, ratings = state.get
-        current = {int(i): (int(e), int(r), float(v)) for i, e, r, v in zip(items, epochs, received, ratings)}
-    before = {item: value[2] for item, value in current.items()}
+        users, items, epochs, received, ratings = state.get
+        current = {
+            (int(u), int(i)): (int(e), int(r), float(v))
+            for u, i, e, r, v in zip(users, items, epochs, received, ratings)
+        }
+    before = {pair: value[2] for pair, value in current.items()}
     touched = set()
     for batch in batches:
-        for item, e, r, v in zip(batch["item_id"], batch["epoch_s"], batch["received_us"], batch["rating"]):
-            item, cand = int(item), (int(e), int(r), float(v))
-            touched.add(item)
-            old = current.get(item)
+        rows = zip(batch["user_id"], batch["item_id"], batch["epoch_s"], batch["received_us"], batch["rating"])
+        for u, i, e, r, v in rows:
+            pair, cand = (int(u), int(i)), (int(e), int(r), float(v))
+            touched.add(pair)
+            old = current.get(pair)
             if old is None or cand > old:
-                current[item] = cand
+                current[pair] = cand
     if not touched:
         return
     state.update(
         (
-            list(current),
+            [pair[0] for pair in current],
+            [pair[1] for pair in current],
             [v[0] for v in current.values()],
             [v[1] for v in current.values()],
             [v[2] for v in current.values()],
         )
     )
     out_items, out_dn, out_dsum = [], [], []
-    for item in touched:
-        new_rating = current[item][2]
-        old_rating = before.get(item)
+    for pair in touched:
+        new_rating = current[pair][2]
+        old_rating = before.get(pair)
         if old_rating is None:
-            out_items.append(item), out_dn.append(1), out_dsum.append(new_rating)
+            out_items.append(pair[1]), out_dn.append(1), out_dsum.append(new_rating)
         elif new_rating != old_rating:
-            out_items.append(item), out_dn.append(0), out_dsum.append(new_rating - old_rating)
+            out_items.append(pair[1]), out_dn.append(0), out_dsum.append(new_rating - old_rating)
     if out_items:
         yield pd.DataFrame({"item_id": out_items, "dn": out_dn, "dsum": out_dsum})
 
@@ -189,9 +198,11 @@ def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataF
     valid = checked.where(F.col("reason").isNull()).select(
         "user_id", "item_id", "epoch_s", F.unix_micros("received_at").alias("received_us"), "rating"
     )
-    keyed = valid.withColumn("item_block", F.shiftright("item_id", ITEM_BLOCK_BITS))
-    deltas = keyed.groupBy("user_id", "item_block").applyInPandasWithState(
-        _user_deltas, _DELTA_SCHEMA, _USER_STATE, "append", GroupStateTimeout.NoTimeout
+    keyed = valid.withColumn("user_block", F.shiftright("user_id", USER_BLOCK_BITS)).withColumn(
+        "item_block", F.shiftright("item_id", ITEM_BLOCK_BITS)
+    )
+    deltas = keyed.groupBy("user_block", "item_block").applyInPandasWithState(
+        _pair_deltas, _DELTA_SCHEMA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
