@@ -22,8 +22,9 @@ How it runs on Spark:
   user, one joined to user effects and aggregated by item. Year and genre are
   item attributes, so their effects are fitted from per-item residual sums;
   the ratings are never exploded by genre.
-* Intermediate effect tables are checkpointed to the shared checkpoint folder,
-  which cuts the lineage; an executor lost later does not recompute the fit.
+* Intermediate effect tables are written as Parquet tables to the shared
+  checkpoint folder and read back, which cuts the lineage; an executor lost
+  later does not recompute the fit.
 * Aggregates with a hot key (an item with a tenth of all ratings) combine
   map-side; joins are planned adaptively, broadcasting an effect table only
   when its measured size is small and splitting skewed keys otherwise.
@@ -31,12 +32,14 @@ How it runs on Spark:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import genre_list
+from ratewise.session import checkpoint_dir
 
 MODELS = ["item", "item_user", "item_user_year", "full"]
 
@@ -71,8 +74,16 @@ def _scale(a: Column, c: Column) -> Column:
 
 
 def _reliable(df: DataFrame) -> DataFrame:
-    """Write to the checkpoint folder and cut the lineage."""
-    return df.checkpoint(eager=True)
+    """Write as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage in one pass: an unpersisted ``checkpoint()`` runs its
+    last stage twice (once to count, once to save), and a Parquet table is
+    columnar, so later steps read only the columns they use.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/ratewise-fit/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
