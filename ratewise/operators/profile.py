@@ -40,3 +40,21 @@ def missing_cell(df: DataFrame) -> F.Column:
 def null_audit(df: DataFrame) -> DataFrame:
     """One row: has_null, true if any cell is null or NaN; false for an empty table."""
     return df.agg(F.coalesce(F.bool_or(missing_cell(df)), F.lit(False)).alias("has_null"))
+
+
+def item_attributes(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per item_id with ``columns``: attributes each item carries on all of its rows.
+
+    Aggregating a string per item over every rating would make Spark sort all
+    ratings by item (a string aggregate buffer rules out hash aggregation).
+    Instead the distinct (item_id, columns) rows are hash-combined map-side,
+    with the strings as grouping keys, and the least attribute tuple per item
+    is kept over that item-sized result. The count in the second aggregate
+    keeps the optimizer from folding the distinct into it, which it would do
+    for an aggregate of min alone, as min ignores duplicates.
+    """
+    distinct = rows.select("item_id", *columns).distinct()
+    one = distinct.groupBy("item_id").agg(
+        F.when(F.count(F.lit(1)) > 0, F.min(F.struct(*columns))).alias("_a")
+    )
+    return one.select("item_id", *[F.col(f"_a.{c}").alias(c) for c in columns])

@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import whole_star_flag
+from ratewise.operators.profile import item_attributes
 
 
 def item_stats(train: DataFrame) -> DataFrame:
     """Per item: title, release_year, n, avg_rating, median_rating (interpolated), sd_rating.
 
     The exact median keeps one count per distinct rating value of the item,
-    which is at most ten on the rating scale.
+    which is at most ten on the rating scale. Title and release year are item
+    attributes: they come from the distinct (item, title, year) rows and are
+    joined to the per-item numbers, so no aggregate over the ratings carries a
+    string (which would make Spark sort every rating by item).
     """
-    return train.groupBy("item_id").agg(
-        F.first("title", ignorenulls=True).alias("title"),
-        F.first("release_year", ignorenulls=True).alias("release_year"),
+    numbers = train.groupBy("item_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.avg("rating").alias("avg_rating"),
         F.percentile(F.col("rating"), F.lit(0.5)).alias("median_rating"),
         F.stddev_samp("rating").alias("sd_rating"),
     )
+    return numbers.join(item_attributes(train, ["title", "release_year"]), "item_id").select(
+        "item_id", "title", "release_year", "n", "avg_rating", "median_rating", "sd_rating"
+    )
 
 
 def user_stats(train: DataFrame) -> DataFrame:

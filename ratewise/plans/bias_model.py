@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import genre_list
+from ratewise.operators.profile import item_attributes
 from ratewise.session import checkpoint_dir
 
 MODELS = ["item", "item_user", "item_user_year", "full"]
@@ -124,13 +125,12 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
     mu_c = F.lit(float(mu) if mu is not None else None).cast("double")
     rows = train.select("user_id", "item_id", "rating", "release_year", "genres")
 
-    # Item effects and the item attributes used by the year and genre stages.
-    items = rows.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("rating") - mu_c).alias("s"),
-        F.first("release_year").alias("release_year"),
-        F.first("genres").alias("genres"),
-    )
+    # Item effects and the item attributes used by the year and genre stages. The sums are a
+    # hash aggregate over the ratings; the attributes come from the distinct (item, year,
+    # genres) rows, since an aggregate buffer holding a string would make Spark sort every
+    # rating by item instead.
+    sums = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - mu_c).alias("s"))
+    items = sums.join(item_attributes(rows, ["release_year", "genres"]), "item_id")
     items = _reliable(items.withColumn("b_item", F.transform(_lams(lambdas), lambda lam: F.col("s") / (F.col("n") + lam))))
 
     # User effects: residual after the item effect, summed per user.
