@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, residuals, split, stats
+from ratewise.operators import approx, distributions, genres, profile, ranking, residuals, split, stats, time_split
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
@@ -492,6 +492,38 @@ def user_genre_affinity(spark: SparkSession, data_dir: str, lam: float = DEFAULT
     return residuals.genre_affinity(models(spark, data_dir).train_residuals(lam), lam)
 
 
+def _time_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Train and validation of the split that holds out each user's latest ratings, written once."""
+    st = stages(spark, data_dir)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    st.store.materialize(
+        "time_split",
+        lambda: time_split.time_validation_split(
+            st.split_source(), p=st.p, partitions=partitions, write=lambda df: st.store.write(df, "time_ranked")
+        ),
+        partition_by=["is_validation"],
+    )
+    # Partition folder values are read back as text.
+    parts = st.store.read("time_split").select(*SPLIT_COLUMNS, F.col("is_validation").cast("boolean").alias("is_validation"))
+    return (
+        parts.where(~F.col("is_validation")).drop("is_validation"),
+        parts.where(F.col("is_validation")).drop("is_validation"),
+    )
+
+
+def time_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the split that holds out each user's latest ratings, with is_validation."""
+    train, validation = _time_split(spark, data_dir)
+    return train.withColumn("is_validation", F.lit(False)).unionByName(validation.withColumn("is_validation", F.lit(True)))
+
+
+def time_holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-model leaderboard when each user's latest ratings are held out instead of a random draw."""
+    st = stages(spark, data_dir)
+    train, validation = _time_split(spark, data_dir)
+    return st.store.materialize("time_leaderboard", lambda: tuning.model_leaderboard(spark, train, validation))
+
+
 def fit_joint_bias_model(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
     return joint_fit(_train(spark, data_dir), lam)
 

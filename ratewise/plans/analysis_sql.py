@@ -350,19 +350,19 @@ GROUP BY q.release_year, q.q1, q.median, q.q3"""
 # Bias models, in the direct per-rating form with the penalty as a row.
 
 
-def _models_sql(lams: str) -> str:
+def _models_sql(lams: str, train: str = "train", validation: str = "validation") -> str:
     return f"""
 , lams AS ({lams})
-, mu AS (SELECT avg(rating) AS mu FROM train)
+, mu AS (SELECT avg(rating) AS mu FROM {train})
 , bi AS (
   SELECT l.lam, t.item_id, count(*) AS n, sum(t.rating - mu.mu) / (count(*) + l.lam) AS b_item
-  FROM train t, mu, lams l GROUP BY l.lam, t.item_id
+  FROM {train} t, mu, lams l GROUP BY l.lam, t.item_id
 ), bu AS (
   SELECT bi.lam, t.user_id, count(*) AS n, sum(t.rating - mu.mu - bi.b_item) / (count(*) + bi.lam) AS b_user
-  FROM train t, mu JOIN bi ON bi.item_id = t.item_id GROUP BY bi.lam, t.user_id
+  FROM {train} t, mu JOIN bi ON bi.item_id = t.item_id GROUP BY bi.lam, t.user_id
 ), r2 AS (
   SELECT bi.lam, t.item_id, t.release_year, t.genres, t.rating - mu.mu - bi.b_item - bu.b_user AS r
-  FROM train t, mu JOIN bi ON bi.item_id = t.item_id JOIN bu ON bu.user_id = t.user_id AND bu.lam = bi.lam
+  FROM {train} t, mu JOIN bi ON bi.item_id = t.item_id JOIN bu ON bu.user_id = t.user_id AND bu.lam = bi.lam
 ), byear AS (
   SELECT lam, release_year, count(*) AS n, sum(r) / (count(*) + lam) AS b_year FROM r2 GROUP BY lam, release_year
 ), r3 AS (
@@ -371,7 +371,7 @@ def _models_sql(lams: str) -> str:
 ), bg AS (
   SELECT lam, genre, count(*) AS n, sum(r) / (count(*) + lam) AS b_genre FROM r3 GROUP BY lam, genre
 ), vrows AS (
-  SELECT row_number() OVER () AS row_id, * FROM validation
+  SELECT row_number() OVER () AS row_id, * FROM {validation}
 ), vgenre AS (
   SELECT v.row_id, l.lam, avg(bg.b_genre) AS g_mean, count(*) = count(bg.b_genre) AS complete
   FROM (SELECT row_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM vrows) v
@@ -460,10 +460,10 @@ FLAG_BEST_LAMBDA_SQL = STAGES_SQL + _models_sql(_GRID) + """
 SELECT model, lam, rmse,
        coalesce(round(rmse, 10) = min(round(rmse, 10)) OVER (PARTITION BY model), false) AS is_best FROM curves"""
 
-MODEL_LEADERBOARD_SQL = STAGES_SQL + _models_sql(_GRID) + """
+_BOARD_SQL = """
 , board AS (
   SELECT 1 AS position, 'mean' AS model, CAST(NULL AS DOUBLE) AS lam,
-         (SELECT sqrt(avg((v.rating - mu.mu) ^ 2)) FROM validation v, mu) AS rmse
+         (SELECT sqrt(avg((v.rating - mu.mu) ^ 2)) FROM {validation} v, mu) AS rmse
   UNION ALL SELECT 2, 'item', 0.0, rmse FROM curves WHERE model = 'item' AND lam = 0
   UNION ALL SELECT 3, 'item_reg', lam, rmse FROM best WHERE model = 'item'
   UNION ALL SELECT 4, 'item_user', 0.0, rmse FROM curves WHERE model = 'item_user' AND lam = 0
@@ -475,6 +475,8 @@ MODEL_LEADERBOARD_SQL = STAGES_SQL + _models_sql(_GRID) + """
 )
 SELECT CAST(position AS INTEGER) AS position, model, lam, rmse, rmse < 0.8649 AS meets_target FROM board"""
 
+MODEL_LEADERBOARD_SQL = STAGES_SQL + _models_sql(_GRID) + _BOARD_SQL.format(validation="validation")
+
 STREAM_ITEM_STATS_SQL = STAGES_SQL + """
 SELECT item_id, CAST(count(*) AS BIGINT) AS n, avg(rating) AS avg_rating FROM clean GROUP BY item_id"""
 
@@ -511,3 +513,26 @@ SELECT user_id, genre, CAST(count(*) AS BIGINT) AS n, sum(residual) / (count(*)
 FROM (SELECT user_id, residual, unnest(list_distinct(string_split(genres, '|'))) AS genre
       FROM tres WHERE residual IS NOT NULL)
 GROUP BY user_id, genre"""
+
+# Each user's latest ceil(0.1 n) ratings by (rated_at, item_id) are held out; held rows with a user
+# or item missing from the other rows return to train.
+_TIME_SPLIT = """
+, tdrawn AS (
+  SELECT user_id, item_id, rating, title, release_year, genres, rated_at,
+         row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, item_id DESC)
+           <= ceil(0.1 * count(*) OVER (PARTITION BY user_id)) AS held
+  FROM (SELECT user_id, item_id, rating, title, release_year, genres, rated_at FROM assigned)
+), tassigned AS (
+  SELECT *, held AND bool_or(NOT held) OVER (PARTITION BY item_id)
+                 AND bool_or(NOT held) OVER (PARTITION BY user_id) AS is_validation
+  FROM tdrawn
+)"""
+
+TIME_HOLDOUT_SPLIT_SQL = STAGES_SQL + _TIME_SPLIT + """
+SELECT user_id, item_id, rating, title, release_year, genres, rated_at, is_validation FROM tassigned"""
+
+TIME_HOLDOUT_LEADERBOARD_SQL = STAGES_SQL + _TIME_SPLIT + """
+, ttrain AS (SELECT user_id, item_id, rating, title, release_year, genres, rated_at FROM tassigned WHERE NOT is_validation)
+, tvalidation AS (SELECT user_id, item_id, rating, title, release_year, genres, rated_at FROM tassigned WHERE is_validation)""" + _models_sql(
+    _GRID, "ttrain", "tvalidation"
+) + _BOARD_SQL.format(validation="tvalidation")

@@ -105,7 +105,7 @@ class Stages:
 
     # Split -------------------------------------------------------------------------
 
-    def _split_source(self) -> DataFrame:
+    def split_source(self) -> DataFrame:
         return self.attached.select(
             "user_id", "item_id", "rating", "title", "release_year", "genres", epoch_to_utc("epoch_s").alias("rated_at")
         )
@@ -125,7 +125,7 @@ class Stages:
     @cached_property
     def holdout(self) -> DataFrame:
         """Split-form rows with stratum, draw and held (before unseen keys return): a projection."""
-        return apply_holdout(self._split_source(), self.holdout_cutoffs, seed=self.seed)
+        return apply_holdout(self.split_source(), self.holdout_cutoffs, seed=self.seed)
 
     @cached_property
     def _split_path(self) -> str:
@@ -141,7 +141,7 @@ class Stages:
         part = f"{self._split_path}/is_validation={'true' if flag else 'false'}"
         if not path_exists(self.spark, part):
             # A split with no rows on this side writes no partition folder.
-            return self.spark.createDataFrame([], self._split_source().schema)
+            return self.spark.createDataFrame([], self.split_source().schema)
         return self.spark.read.parquet(part).select(*SPLIT_COLUMNS)
 
     @cached_property
