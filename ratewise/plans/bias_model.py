@@ -74,7 +74,7 @@ def _scale(a: Column, c: Column) -> Column:
     return F.transform(a, lambda x: x * c.cast("double"))
 
 
-def _reliable(df: DataFrame) -> DataFrame:
+def written(df: DataFrame) -> DataFrame:
     """Write as a Parquet table under the shared checkpoint folder and read it back.
 
     This cuts the lineage in one pass: an unpersisted ``checkpoint()`` runs its
@@ -131,20 +131,20 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
     # rating by item instead.
     sums = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - mu_c).alias("s"))
     items = sums.join(item_attributes(rows, ["release_year", "genres"]), "item_id")
-    items = _reliable(items.withColumn("b_item", F.transform(_lams(lambdas), lambda lam: F.col("s") / (F.col("n") + lam))))
+    items = written(items.withColumn("b_item", F.transform(_lams(lambdas), lambda lam: F.col("s") / (F.col("n") + lam))))
 
     # User effects: residual after the item effect, summed per user.
     r1 = rows.join(items.select("item_id", "b_item"), "item_id").select(
         "user_id", F.transform("b_item", lambda b: F.col("rating") - mu_c - b).alias("r1")
     )
     users = r1.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *_array_sums("r1", size, "s"))
-    users = _reliable(users.select("user_id", "n", _shrink(_collect_sums("s", size), F.col("n"), lambdas).alias("b_user")))
+    users = written(users.select("user_id", "n", _shrink(_collect_sums("s", size), F.col("n"), lambdas).alias("b_user")))
 
     # Per item: sum of the user effects of its ratings, then the residual after item and user.
     u_sum = rows.join(users.select("user_id", "b_user"), "user_id").groupBy("item_id").agg(
         *_array_sums("b_user", size, "u")
     )
-    items = _reliable(
+    items = written(
         items.join(u_sum.select("item_id", _collect_sums("u", size).alias("u")), "item_id").select(
             "item_id",
             "n",
@@ -158,7 +158,7 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
 
     # Year effects from the per-item residual sums; a null year is its own key.
     years = items.groupBy("release_year").agg(F.sum("n").alias("n"), *_array_sums("resid", size, "e"))
-    years = _reliable(
+    years = written(
         years.select("release_year", "n", _shrink(_collect_sums("e", size), F.col("n"), lambdas).alias("b_year"))
     )
     # One row per release year: small, and measured before a broadcast is chosen.
@@ -176,7 +176,7 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
         _minus(F.col("resid"), _scale(F.col("b_year"), F.col("n"))).alias("r3"),
     )
     genres = r3.groupBy("genre").agg(F.sum("n").alias("n"), *_array_sums("r3", size, "g"))
-    genres = _reliable(
+    genres = written(
         genres.select("genre", "n", _shrink(_collect_sums("g", size), F.col("n"), lambdas).alias("b_genre"))
     )
 
@@ -189,7 +189,7 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
     ).select(
         "item_id", F.when(F.col("_missing") == 0, _collect_sums("m", size)).alias("b_genre_mean")
     )
-    item_side = _reliable(
+    item_side = written(
         with_year.join(genre_mean, "item_id", "left").select("item_id", "b_item", "b_year", "b_genre_mean")
     )
     return BiasFit(

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ratewise.functions.columns import lambda_grid
 from ratewise.operators.split import train_validation_split
-from ratewise.plans.bias_model import MODELS, fit_bias_model, mean_only_rmse, score_curves, train_mean
+from ratewise.plans.bias_model import MODELS, fit_bias_model, mean_only_rmse, score_curves, train_mean, written
 
 TARGET_RMSE = 0.8649
 
@@ -124,7 +124,7 @@ def nested_holdout_leaderboard(
     array fit), so the points are read instead of fitting again.
     """
     grid = lambdas if lambdas is not None else lambda_grid()
-    inner = train_validation_split(train, p=p, seed=seed).checkpoint(eager=True)
+    inner = written(train_validation_split(train, p=p, seed=seed))
     fit_rows = inner.where(~F.col("is_validation")).drop("is_validation")
     tune_rows = inner.where(F.col("is_validation")).drop("is_validation")
     chosen = {r.model: r.lam for r in best_lambda(tuning_curves(fit_rows, tune_rows, grid)).collect()}
