@@ -21,6 +21,7 @@ from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
+from ratewise.plans.joint_model import joint_predictions
 from ratewise.plans.stages import SPLIT_COLUMNS, Stages
 from ratewise.sources import catalog_lines as cat
 from ratewise.sources import rating_lines as rl
@@ -528,6 +529,30 @@ def fit_joint_bias_model(spark: SparkSession, data_dir: str, lam: float = DEFAUL
     return joint_fit(_train(spark, data_dir), lam)
 
 
+def joint_model_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """Validation RMSE of the item and user model fitted in sequence and fitted jointly, at one lambda.
+
+    Both minimise the same penalised error in spirit; the sequential ladder fits
+    the item effect first and the user effect on its residual, the joint fit
+    solves for both at once. Rows: model, lam, rmse, meets_target.
+    """
+    m = models(spark, data_dir)
+    st = m.st
+    effects = st.store.materialize(f"joint_model/lam={lam}", lambda: joint_fit(st.train, lam))
+    mu = bm.train_mean(st.train)
+    scored = joint_predictions(st.validation.select("user_id", "item_id", "rating"), effects, mu)
+    err = F.col("rating") - F.col("prediction")
+    joint = scored.agg(
+        F.when(
+            (F.count_if(F.col("prediction").isNull()) == 0) & (F.count(F.lit(1)) > 0), F.sqrt(F.avg(err * err))
+        ).alias("rmse")
+    ).select(F.lit("item_user_joint").alias("model"), F.lit(float(lam)).alias("lam"), "rmse")
+    ladder = bm.score_curves(st.validation, m.fit([lam])).where(F.col("model") == "item_user").select(
+        F.lit("item_user_ladder").alias("model"), "lam", "rmse"
+    )
+    return ladder.unionByName(joint).withColumn("meets_target", F.col("rmse") < F.lit(tuning.TARGET_RMSE))
+
+
 # Whole runs ------------------------------------------------------------------------------
 
 
