@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,16 +73,18 @@ class Stages:
         """One current valid rating per (user_id, item_id)."""
         if not self.store.exists("clean_ratings"):
             ratings = read_ratings(self.spark, self.data_dir)
-            checked = with_reason(ratings, self.catalog.select("item_id")).persist(StorageLevel.MEMORY_AND_DISK)
-            # Both outputs come from one validated scan of the log; the cache is dropped afterwards.
+            checked = with_reason(ratings, self.catalog.select("item_id"))
+            # The two outputs are two scans of the Parquet log rather than one cached scan:
+            # caching would hold the whole log in executor memory and local disk, and a lost
+            # executor would lose its blocks.
             q = self.store.materialize(
                 "rating_quarantine", lambda: checked.where(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
             )
             kept = self.store.write(
                 current_ratings(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)), "clean_ratings"
             )
-            n_read = checked.count()
-            checked.unpersist()
+            # A row count of the Parquet log comes from its footers.
+            n_read = ratings.count()
             counts = cleaning_counts(n_read, q.count(), kept.count())
             self.store.materialize("cleaning_counts", lambda: self.spark.createDataFrame([counts]))
         return self.store.read("clean_ratings")
