@@ -48,3 +48,12 @@ def test_positions_and_held_rows(spark):
     got_held = {(r.user_id, r.item_id): r.held for r in latest_holdout(df, 0.1, partitions=6).collect()}
     assert got_held == want_held
     assert sum(got_held[(7, i)] for i in range(400)) == 40
+
+
+def test_share_is_exact_decimal(spark):
+    # 0.1 x 30 is 3.0000000000000004 in floating point; exactly 3 ratings must be held.
+    base = dt.datetime(2006, 5, 1)
+    rows = [(5, item, 3.5, base + dt.timedelta(minutes=item)) for item in range(30)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, rated_at timestamp")
+    held = sorted(r.item_id for r in latest_holdout(df, 0.1, partitions=3).where("held").collect())
+    assert held == [27, 28, 29]
