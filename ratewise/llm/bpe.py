@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.tables import map_batches
+
 #: The split pattern of byte-level BPE: contractions, words, numbers, signs, blanks.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded pieces that a task remembers, and the longest piece it does so for.
@@ -107,7 +109,7 @@ class Encoder(dict):
                     i += 1
                 else:
                     j += 1
-            if len(self.compatible) >= 4 * KNOWN_PIECES:
+            if len(self.compatible) >= KNOWN_PIECES:
                 self.compatible.clear()
             self.compatible[a, b] = known
         return known
@@ -195,7 +197,7 @@ def encode_texts(documents: DataFrame, path: str, id_col: str = "doc_id", text_c
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(partial(_encode, path=path), f"id {kind}, ids binary").withColumnRenamed("id", id_col)
+    return map_batches(texts, partial(_encode, path=path), f"id {kind}, ids binary").withColumnRenamed("id", id_col)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -209,7 +211,7 @@ def decode_ids(encoded: DataFrame, path: str, id_col: str = "doc_id") -> DataFra
     """(id, text) of every row of packed token ids; null ids give an empty text."""
     rows = encoded.select(F.col(id_col).alias("id"), "ids")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(partial(_decode, path=path), f"id {kind}, text string").withColumnRenamed("id", id_col)
+    return map_batches(rows, partial(_decode, path=path), f"id {kind}, text string").withColumnRenamed("id", id_col)
 
 
 def _digest(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -236,4 +238,4 @@ def round_trip_digests(documents: DataFrame, path: str, id_col: str = "doc_id",
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     columns = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return texts.mapInArrow(partial(_digest, path=path), columns).withColumnRenamed("id", id_col)
+    return map_batches(texts, partial(_digest, path=path), columns).withColumnRenamed("id", id_col)

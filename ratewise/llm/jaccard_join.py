@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.tables import join_narrow, staged
+from ratewise.llm.tables import join_narrow, map_batches, staged
 from ratewise.llm.words import blocks, mix, shingle_hashes, text_buffers, word_hashes
 
 #: Ratio between the ends of a size band; near 1.5 the number of keys is smallest.
@@ -206,14 +206,14 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
 
 def shingle_arrays(texts: DataFrame, n_words: int) -> DataFrame:
     """(id, hashes, bits) of texts with a long id."""
-    return texts.select("id", "text").mapInArrow(partial(_arrays, n_words=n_words), "id long, hashes binary, bits binary")
+    return map_batches(texts.select("id", "text"), partial(_arrays, n_words=n_words), "id long, hashes binary, bits binary")
 
 
 def verified_links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, written once."""
     left = join_narrow(arrays.select(F.col("id").alias("a"), F.col("hashes").alias("left")), pairs, "a")
     both = left.join(arrays.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
-    return staged(both.select("a", "b", "left", "right").mapInArrow(partial(_linked, percent=percent), "a long, b long"), "verified")
+    return staged(map_batches(both.select("a", "b", "left", "right"), partial(_linked, percent=percent), "a long, b long"), "verified")
 
 
 def _open_tiles(meetings: DataFrame, components: DataFrame, arrays: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def jaccard_components(
     component and link nothing. Other columns are ignored.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = staged(texts.mapInArrow(partial(_profile, n_words=n_words), "id long, n long, d1 long, d2 long"), "sets")
+    profiles = staged(map_batches(texts, partial(_profile, n_words=n_words), "id long, n long, d1 long, d2 long"), "sets")
     known = profiles.where("n > 0 and id is not null")
     classes = known.groupBy("n", "d1", "d2").agg(F.min("id").alias("class_id"))
     members = staged(
@@ -257,7 +257,7 @@ def jaccard_components(
     )
     skipped = members.where("id is null or n = 0 or id <> class_id").select("id").distinct()
     unique = join_narrow(texts.where("id is not null"), skipped, "id", "left_anti")
-    keys = unique.mapInArrow(partial(_keys, n_words=n_words, percent=percent), "key long, id long")
+    keys = map_batches(unique, partial(_keys, n_words=n_words, percent=percent), "key long, id long")
     by_key = Window.partitionBy("key")
     met = keys.select("key", "id", F.min("id").over(by_key).alias("leader"), F.max("id").over(by_key).alias("last"))
     meetings = staged(met.where("leader < last").select("key", "id", "leader"), "meetings")
@@ -268,7 +268,7 @@ def jaccard_components(
     sizes = members.where("id = class_id").select("id", "n").distinct()
     for partners in PARTNERS:
         tiles = _open_tiles(meetings, components, arrays, sizes)
-        proposed = tiles.mapInArrow(partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean")
+        proposed = map_batches(tiles, partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean")
         pairs = staged(proposed.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
         found = verified_links(pairs.select("a", "b"), arrays, percent)
         if not found.isEmpty():

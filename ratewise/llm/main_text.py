@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.tables import map_batches
+
 from ratewise.llm.layouts import training_pages
 from ratewise.llm.page_blocks import Block, split_blocks
 from ratewise.llm.words import text_buffers, word_hashes
@@ -188,5 +190,5 @@ def extract_main_text(pages: DataFrame, labeller: Labeller, id_col: str = "page_
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(partial(_extract, labeller=labeller), f"id {kind}, url string, text string")
+    found = map_batches(rows, partial(_extract, labeller=labeller), f"id {kind}, url string, text string")
     return found.withColumnsRenamed({"id": id_col, "url": url_col})

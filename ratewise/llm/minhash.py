@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.components import connected_components
 from ratewise.llm.jaccard_join import shingle_arrays, verified_links
 from ratewise.llm.splitters import draw_splitters, range_of
-from ratewise.llm.tables import staged
+from ratewise.llm.tables import map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
 
 PERMUTATIONS = 128
@@ -64,7 +64,7 @@ def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id", text_col
     """(id, fingerprint) of every row; a null text counts as empty."""
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_fingerprint, f"id {kind}, fingerprint string").withColumnRenamed("id", id_col)
+    return map_batches(texts, _fingerprint, f"id {kind}, fingerprint string").withColumnRenamed("id", id_col)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,4 +140,4 @@ def edited_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col:
     dealt = placed.select("id", "text", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("to")).select("to.range", "to.closing", "id", "text")
     in_order = dealt.repartition("range").sortWithinPartitions("range", "closing", F.desc("id"), "text")
     columns = "id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return in_order.mapInArrow(_edit, columns).withColumnRenamed("id", id_col)
+    return map_batches(in_order, _edit, columns).withColumnRenamed("id", id_col)

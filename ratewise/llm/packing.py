@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.bpe import PATTERN, load
-from ratewise.llm.tables import staged
+from ratewise.llm.tables import map_batches, staged
 
 #: Pieces of one length that are numbered by one task.
 NUMBERED_ROWS = 500_000
@@ -173,13 +173,15 @@ def pack_documents(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     columns = f"id {kind}, piece int, start long, length long, ids_crc32 long, ids binary"
-    cut = texts.mapInArrow(partial(_cut, path=path, capacity=capacity, with_ids=with_ids), columns)
+    cut = map_batches(texts, partial(_cut, path=path, capacity=capacity, with_ids=with_ids), columns)
     pieces = staged(cut if with_ids else cut.drop("ids"), "pieces")
     numbered, counts = _numbered(pieces)
     names = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     schema = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in names)
-    placed = numbered.select(*names, "number").mapInArrow(
-        partial(_place, slots=_slots(plan_bins(counts, capacity))), f"{schema}, sequence_id long, offset long"
+    placed = map_batches(
+        numbered.select(*names, "number"),
+        partial(_place, slots=_slots(plan_bins(counts, capacity))),
+        f"{schema}, sequence_id long, offset long",
     )
     return placed.withColumnRenamed("id", id_col)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import staged
+from ratewise.llm.tables import map_batches, staged
 from ratewise.llm.words import blocks, mix, text_buffers, word_hashes
 
 #: Hash buckets of the two models; both hold one count for each.
@@ -51,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counts(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs over all texts."""
-    counts = texts.mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts = map_batches(texts, _count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     total = np.zeros(BUCKETS)
     for bucket, n in counts.collect():  # one row for each bucket at most
         total[bucket] = n
@@ -81,7 +81,7 @@ def importance_weights(documents: DataFrame, good: DataFrame, id_col: str = "doc
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ratio = log_ratio(_counts(good.select("text")), _counts(texts.select("text")))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(partial(_weigh, ratio=ratio), f"id {kind}, log_weight double")
+    return map_batches(texts, partial(_weigh, ratio=ratio), f"id {kind}, log_weight double")
 
 
 def gumbel_key(log_weight: str, id_col: str, seed: int = 1):

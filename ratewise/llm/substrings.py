@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ratewise.llm.tables import join_narrow, staged
+from ratewise.llm.tables import join_narrow, map_batches, staged
 from ratewise.llm.words import blocks, mix, text_buffers, word_hashes
 
 #: Words in the rolling hash, and words on either side of which a cut has the smallest hash.
@@ -95,7 +95,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    chunks = texts.mapInArrow(_chunks, f"digest long, id {kind}, start int, n_words int")
+    chunks = map_batches(texts, _chunks, f"digest long, id {kind}, start int, n_words int")
     holders = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = staged(holders.where("first < last").select("digest", "first"), "shared")
     repeats = join_narrow(chunks, shared, "digest").where("id > first").select("id", "start", "n_words").distinct()

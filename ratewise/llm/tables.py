@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,18 @@ from ratewise.session import checkpoint_dir
 #: Rows of (at most) a few numbers each that are copied to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
+#: Rows that a Python worker takes at once. Texts are long, so Spark's 10,000 would need much memory.
+BATCH_ROWS = 500
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str, rows: int = BATCH_ROWS) -> DataFrame:
+    """``mapInArrow`` over batches of at most ``rows`` rows.
+
+    The size is a setting of the session that Spark reads when the job starts.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df.mapInArrow(function, schema)
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import staged
+from ratewise.llm.tables import map_batches, staged
 
 #: Vectors in a block of candidates and in a block of queries.
 CANDIDATES, QUERIES = 4096, 1024
@@ -104,14 +104,14 @@ def top_k(
         vector = F.col(vector_col).cast("array<double>")
         finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         used = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(F.col("id").isNotNull() & finite)
-        return used.mapInArrow(partial(_pack, rows=size, scale=scale), "ids binary, columns binary, width int")
+        return map_batches(used, partial(_pack, rows=size, scale=scale), "ids binary, columns binary, width int", rows=size)
 
     number = F.row_number().over(Window.orderBy(F.xxhash64("ids"))) - 1  # of blocks, not of vectors
     asked = staged(packed(queries, QUERIES), "queries")
     asked = staged(asked.select(number.alias("block"), F.struct("ids", "columns", "width").alias("queries")), "query_blocks")
-    blocks = packed(vectors, CANDIDATES).select(F.struct("ids", "columns", "width").alias("candidates"))
+    blocks = staged(packed(vectors, CANDIDATES).select(F.struct("ids", "columns", "width").alias("candidates")), "candidate_blocks")
     met = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(asked.count() - 1, 0))))).join(asked, "block")
-    found = met.select("candidates", "queries").mapInArrow(partial(_search, k=k), "query_id long, id long, score long")
+    found = map_batches(met.select("candidates", "queries"), partial(_search, k=k), "query_id long, id long, score long", rows=4)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
