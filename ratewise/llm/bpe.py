@@ -176,11 +176,16 @@ class Decoder:
         return self.data[np.arange(placed[-1]) + np.repeat(starts - placed + sizes, sizes)].tobytes()
 
 
+@cache
+def load_vocabulary(path: str) -> Vocabulary:
+    """A tokenizer file, read once in each Python worker."""
+    return Vocabulary(path)
+
+
 @cache
 def load(path: str) -> tuple[Encoder, Decoder]:
     """Encoder and decoder of a tokenizer file, built once in each Python worker."""
-    vocabulary = Vocabulary(path)
-    return Encoder(vocabulary), Decoder(vocabulary)
+    return Encoder(load_vocabulary(path)), Decoder(load_vocabulary(path))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:

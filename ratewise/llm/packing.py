@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.bpe import PATTERN, load
+from ratewise.llm.bpe import PATTERN, load, load_vocabulary
 from ratewise.llm.tables import map_batches, staged
 
 #: Pieces of one length that are numbered by one task.
@@ -29,7 +29,7 @@ NUMBERED_ROWS = 500_000
 
 @cache
 def _fast_encoder(path: str) -> tiktoken.Encoding:
-    vocabulary = load(path)[0].vocabulary
+    vocabulary = load_vocabulary(path)
     return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=vocabulary.ids, special_tokens=vocabulary.special)
 
 
