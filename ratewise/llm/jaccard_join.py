@@ -35,7 +35,9 @@ BAND_RATIO = 1.5
 #: Sets in a tile; a key that more sets share is split into pairs of blocks.
 TILE_ROWS = 1024
 #: Partners a set may propose in one tile, by round; the last round proposes all.
-PARTNERS = (4, 64, 1 << 30)
+PARTNERS = (1, 1 << 30)
+#: Least and most bits of a bitmap.
+BITS = (1024, 8192)
 
 
 def _band_tops(largest: int) -> np.ndarray:
@@ -133,8 +135,8 @@ def _keys(batches: Iterator[pa.RecordBatch], n_words: int, percent: int) -> Iter
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
-    """One bit for each hash, in a power of two of bits (64 to 8192) near the size of the set."""
-    width = min(8192, max(64, 1 << int(len(grams) - 1).bit_length()))
+    """One bit for each hash, in a power of two of bits near the size of the set, within ``BITS``."""
+    width = min(BITS[1], max(BITS[0], 1 << int(len(grams) - 1).bit_length()))
     bits = np.zeros(width, dtype=bool)
     bits[(grams & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -212,7 +214,8 @@ def shingle_arrays(texts: DataFrame, n_words: int) -> DataFrame:
 def verified_links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, written once."""
     left = join_narrow(arrays.select(F.col("id").alias("a"), F.col("hashes").alias("left")), pairs, "a")
-    both = left.join(arrays.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
+    right = join_narrow(arrays.select(F.col("id").alias("b"), F.col("hashes").alias("right")), pairs.select("b").distinct(), "b", "left_semi")
+    both = left.join(right, "b")
     return staged(map_batches(both.select("a", "b", "left", "right"), partial(_linked, percent=percent), "a long, b long"), "verified")
 
 
