@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +20,26 @@ BROADCAST_ROWS = 2_000_000
 BATCH_ROWS = 500
 
 
+def _then_tidy(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+    """Run ``function``, then give freed memory back to the system.
+
+    Spark keeps idle Python workers for later tasks; what their allocators hold on to
+    would be missing from the executor's memory.
+    """
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, schema: str, rows: int = BATCH_ROWS) -> DataFrame:
     """``mapInArrow`` over batches of at most ``rows`` rows.
 
     The size is a setting of the session that Spark reads when the job starts.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(partial(_then_tidy, function=function), schema)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
