@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Share of a bin's width within which a value counts as lying on the edge.
+EDGE = 1e-8
+
+
 def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int) -> DataFrame:
     """bin (1, 2, ...), lo, hi, n over the non-null values of ``column``."""
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
@@ -31,9 +35,10 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int) ->
             F.lit(1).alias("bin"), F.lit(lo_v).alias("lo"), F.lit(hi_v).alias("hi"), F.col("n").cast("bigint")
         )
     w = (hi_v - lo_v) / (bins - 1)
-    j = F.ceil(F.col("v") / F.lit(w) - F.lit(0.5))
-    j_lo = math.ceil(lo_v / w - 0.5)
-    j_hi = math.ceil(hi_v / w - 0.5)
+    # A value on an upper edge belongs to that bin; EDGE keeps rounding from pushing it on.
+    j_lo = math.ceil(lo_v / w - 0.5 - EDGE)
+    j_hi = max(j_lo, math.ceil(hi_v / w - 0.5 - EDGE))
+    j = F.greatest(F.ceil(F.col("v") / F.lit(w) - F.lit(0.5 + EDGE)), F.lit(j_lo))
     counts = v.groupBy(j.alias("j")).agg(F.count(F.lit(1)).alias("n"))
     # At most ``bins`` + 1 bin indices: the range of bins between the extremes.
     all_bins = spark.range(j_lo, j_hi + 1).select(F.col("id").alias("j"))

@@ -315,8 +315,8 @@ def _histogram_sql(values: str, column: str, bins: int) -> str:
     return STAGES_SQL + _ITEM_STATS + f"""
 , v AS (SELECT CAST({column} AS DOUBLE) AS v FROM {values} WHERE {column} IS NOT NULL AND NOT isnan({column}))
 , e AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / ({bins} - 1) AS w FROM v)
-, j AS (SELECT CAST(ceil(v.v / e.w - 0.5) AS BIGINT) AS j FROM v, e WHERE e.w > 0)
-, span AS (SELECT CAST(ceil(lo / w - 0.5) AS BIGINT) AS j_lo, CAST(ceil(hi / w - 0.5) AS BIGINT) AS j_hi, w FROM e WHERE w > 0)
+, j AS (SELECT CAST(greatest(ceil(v.v / e.w - 0.5 - 1e-8), ceil(e.lo / e.w - 0.5 - 1e-8)) AS BIGINT) AS j FROM v, e WHERE e.w > 0)
+, span AS (SELECT CAST(ceil(lo / w - 0.5 - 1e-8) AS BIGINT) AS j_lo, CAST(ceil(hi / w - 0.5 - 1e-8) AS BIGINT) AS j_hi, w FROM e WHERE w > 0)
 , bins AS (SELECT range AS j, j_lo, w FROM span, range(j_lo, j_hi + 1))
 SELECT CAST(b.j - b.j_lo + 1 AS INTEGER) AS bin, (b.j - 0.5) * b.w AS lo, (b.j + 0.5) * b.w AS hi,
        CAST((SELECT count(*) FROM j WHERE j.j = b.j) AS BIGINT) AS n
