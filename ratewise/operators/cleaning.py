@@ -31,6 +31,13 @@ def time_ok(epoch_s: str = "epoch_s", received_at: str | None = "received_at") -
     return F.coalesce(ok, F.lit(False))
 
 
+def row_reason(check_arrival: bool = True) -> F.Column:
+    """bad_rating, bad_time, or null for a row that is sound in itself."""
+    return F.when(~on_rating_scale("rating"), F.lit("bad_rating")).when(
+        ~time_ok("epoch_s", "received_at" if check_arrival else None), F.lit("bad_time")
+    )
+
+
 def with_reason(ratings: DataFrame, known_items: DataFrame, check_arrival: bool = True) -> DataFrame:
     """Add ``reason``: null for a valid row, else bad_rating, bad_time or unknown_item.
 
@@ -40,11 +47,7 @@ def with_reason(ratings: DataFrame, known_items: DataFrame, check_arrival: bool
     """
     known = known_items.select("item_id").withColumn("_known", F.lit(True))
     joined = ratings.join(known, "item_id", "left")
-    reason = (
-        F.when(~on_rating_scale("rating"), F.lit("bad_rating"))
-        .when(~time_ok("epoch_s", "received_at" if check_arrival else None), F.lit("bad_time"))
-        .when(F.col("_known").isNull(), F.lit("unknown_item"))
-    )
+    reason = F.coalesce(row_reason(check_arrival), F.when(F.col("_known").isNull(), F.lit("unknown_item")))
     return joined.withColumn("reason", reason).drop("_known")
 
 
@@ -74,11 +77,18 @@ def current_ratings(valid: DataFrame, null_arrival_last: bool = False) -> DataFr
 
 
 def clean_ratings(ratings: DataFrame, known_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): one current valid rating per pair, and every invalid row with its reason."""
-    checked = with_reason(ratings, known_items)
-    clean = current_ratings(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
-    return clean, quarantine
+    """(clean, quarantine): one current valid rating per pair, and every invalid row with its reason.
+
+    The winner of a pair is taken before the catalogue is joined. As the item is part of
+    the pair, the result is the same, but rows of a hot item are first spread by user, and
+    Spark can split the join by item, since no aggregate follows it.
+    """
+    checked = ratings.select(*CLEAN_COLUMNS, row_reason().alias("reason"))
+    sound = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    known = known_items.select("item_id")
+    clean = current_ratings(sound).join(known, "item_id", "left_semi").select(*CLEAN_COLUMNS)
+    unknown = sound.join(known, "item_id", "left_anti").select(*CLEAN_COLUMNS, F.lit("unknown_item").alias("reason"))
+    return clean, checked.where(F.col("reason").isNotNull()).unionByName(unknown)
 
 
 def cleaning_counts(n_read: int, n_quarantined: int, n_kept: int) -> dict[str, int]:

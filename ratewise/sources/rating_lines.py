@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import DECIMAL_FIELD_REGEX, FIELD_SEP, INT_FIELD_REGEX, drop_trailing_cr
-from ratewise.operators.cleaning import CLEAN_COLUMNS, current_ratings, with_reason
+from ratewise.operators.cleaning import CLEAN_COLUMNS, current_ratings, row_reason
 
 
 def split_rating_lines(lines: DataFrame) -> DataFrame:
@@ -49,12 +49,14 @@ def parse_rating_lines(lines: DataFrame, known_items: DataFrame) -> tuple[DataFr
     """
     typed = split_rating_lines(lines)
     parsed = typed.where(F.col("_parsed")).withColumn("received_at", F.lit(None).cast("timestamp"))
-    checked = with_reason(parsed, known_items, check_arrival=False)
-    valid = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct()
+    checked = parsed.withColumn("reason", row_reason(check_arrival=False))
+    sound, known = checked.where(F.col("reason").isNull()), known_items.select("item_id")
+    # Repeats go before the join, so that no aggregate keeps Spark from splitting a hot item's rows.
+    valid = sound.select(*CLEAN_COLUMNS).distinct().join(known, "item_id", "left_semi").select(*CLEAN_COLUMNS)
+    unknown = sound.join(known, "item_id", "left_anti").withColumn("reason", F.lit("unknown_item"))
     rejected = typed.where(~F.col("_parsed")).select("file", "line_no", "value", F.lit("unparsable").alias("reason"))
-    quarantine = rejected.unionByName(
-        checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    )
+    columns = ["file", "line_no", "value", "reason"]
+    quarantine = rejected.unionByName(checked.where(F.col("reason").isNotNull()).select(columns)).unionByName(unknown.select(columns))
     return valid, quarantine
 
 
