@@ -17,17 +17,20 @@ from ratewise.operators.profile import item_attributes
 def item_stats(train: DataFrame) -> DataFrame:
     """Per item: title, release_year, n, avg_rating, median_rating (interpolated), sd_rating.
 
-    The exact median keeps one count per distinct rating value of the item,
-    which is at most ten on the rating scale. Title and release year are item
+    Ratings are first counted by item and value, a hash aggregate that leaves at most
+    ten rows an item on the rating scale; all four statistics follow from the counts. Title and release year are item
     attributes: they come from the distinct (item, title, year) rows and are
     joined to the per-item numbers, so no aggregate over the ratings carries a
     string (which would make Spark sort every rating by item).
     """
-    numbers = train.groupBy("item_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.avg("rating").alias("avg_rating"),
-        F.percentile(F.col("rating"), F.lit(0.5)).alias("median_rating"),
-        F.stddev_samp("rating").alias("sd_rating"),
+    counts = train.groupBy("item_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    rated = F.sum(F.when(F.col("rating").isNotNull(), F.col("c")))
+    total, squares = F.sum(F.col("rating") * F.col("c")), F.sum(F.col("rating") * F.col("rating") * F.col("c"))
+    numbers = counts.groupBy("item_id").agg(
+        F.sum("c").cast("bigint").alias("n"),
+        (total / rated).alias("avg_rating"),
+        F.percentile(F.col("rating"), F.lit(0.5), F.col("c")).alias("median_rating"),
+        F.when(rated > 1, F.sqrt(F.greatest(rated * squares - total * total, F.lit(0.0)) / rated / (rated - 1))).alias("sd_rating"),
     )
     return numbers.join(item_attributes(train, ["title", "release_year"]), "item_id").select(
         "item_id", "title", "release_year", "n", "avg_rating", "median_rating", "sd_rating"
