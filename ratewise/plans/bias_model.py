@@ -134,8 +134,12 @@ def fit_bias_model(train: DataFrame, lambdas: list[float], mu: float | None = No
     items = written(items.withColumn("b_item", F.transform(_lams(lambdas), lambda lam: F.col("s") / (F.col("n") + lam))))
 
     # User effects: residual after the item effect, summed per user.
-    r1 = rows.join(items.select("item_id", "b_item"), "item_id").select(
-        "user_id", F.transform("b_item", lambda b: F.col("rating") - mu_c - b).alias("r1")
+    # A rating is dealt to its user with the item's sum and count, from which the residuals at
+    # all penalties follow there; as arrays they would make up most of the shuffle.
+    r1 = rows.join(items.select("item_id", "s", F.col("n").alias("n_item")), "item_id")
+    r1 = r1.select("user_id", "rating", "s", "n_item").repartition("user_id").select(
+        "user_id",
+        F.transform(_lams(lambdas), lambda lam: F.col("rating") - mu_c - F.col("s") / (F.col("n_item") + lam)).alias("r1"),
     )
     users = r1.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *_array_sums("r1", size, "s"))
     users = written(users.select("user_id", "n", _shrink(_collect_sums("s", size), F.col("n"), lambdas).alias("b_user")))
