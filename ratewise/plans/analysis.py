@@ -10,6 +10,7 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
 from ratewise.plans.joint_model import joint_predictions
-from ratewise.plans.stages import SPLIT_COLUMNS, Stages
+from ratewise.plans.stages import SPLIT_COLUMNS, SPLIT_SCHEMA, Stages
+from ratewise.plans.store import TableStore
+from ratewise.session import checkpoint_dir
 from ratewise.sources import catalog_lines as cat
 from ratewise.sources import rating_lines as rl
-from ratewise.sources.tables import read_film_lines, read_rating_lines
+from ratewise.sources.tables import FILM_LINES, RATING_LINES, RATINGS, input_paths, read_film_lines, read_rating_lines, table_path
 
 DEFAULT_FULL_LAMBDA = 1.75
 
@@ -33,10 +36,11 @@ _STAGES: dict[tuple[str, str], Stages] = {}
 
 
 def stages(spark: SparkSession, data_dir: str) -> Stages:
-    """The staged ingest for ``data_dir`` (one per session and folder)."""
+    """The staged ingest for ``data_dir``; a new one whenever the input files have changed."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STAGES:
-        _STAGES[key] = Stages(spark, data_dir)
+    current = Stages(spark, data_dir)
+    if key not in _STAGES or _STAGES[key].inputs.root != current.inputs.root:
+        _STAGES[key] = current
     return _STAGES[key]
 
 
@@ -98,14 +102,14 @@ class Models:
         )
 
 
-_MODELS: dict[int, Models] = {}
+_MODELS: dict[Stages, Models] = {}
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
     st = stages(spark, data_dir)
-    if id(st) not in _MODELS:
-        _MODELS[id(st)] = Models(st)
-    return _MODELS[id(st)]
+    if st not in _MODELS:
+        _MODELS[st] = Models(st)
+    return _MODELS[st]
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,11 @@ def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages(spark, data_dir)
     lines = read_rating_lines(spark, data_dir)
     valid, quarantine = rl.parse_rating_lines(lines, st.catalog.select("item_id"))
-    st.store.materialize("rating_lines_quarantine", lambda: quarantine)
+    # Kept by all three inputs, so that a later drop makes a new version.
+    drops = TableStore.for_inputs(spark, input_paths(data_dir, [RATINGS, FILM_LINES, RATING_LINES]))
+    drops.materialize("rating_lines_quarantine", lambda: quarantine)
     merged = rl.merge_into_clean(st.clean_ratings, valid)
-    return st.store.materialize("clean_ratings_with_drops", lambda: merged)
+    return drops.materialize("clean_ratings_with_drops", lambda: merged)
 
 
 def attach_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +202,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.schema_report(spark, _train(spark, data_dir))
+    return profile.schema_report(spark, spark.createDataFrame([], SPLIT_SCHEMA))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,17 +631,21 @@ def analysis_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------------------
 
 
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    source = hashlib.sha1(table_path(data_dir, RATINGS).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/ratewise/streams/{source}/{name}"
+
+
 def rating_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log ingested as a stream into the clean ratings table.
 
-    The stream's checkpoint and change tables live under the stage folder, so
-    a rerun resumes from the last committed micro-batch.
+    The stream's checkpoint and change tables are kept by the log's path, so a
+    rerun resumes from the last committed micro-batch, also after the log has grown.
     """
-    from ratewise.sources.tables import RATINGS, table_path
     from ratewise.streaming import ingest
 
     st = stages(spark, data_dir)
-    root = f"{st.store.root}/stream_ingest"
+    root = _stream_root(spark, data_dir, "ingest")
     source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
     ingest.ingest_ratings(spark, source, st.catalog.select("item_id"), root)
     return ingest.read_ingested(spark, root)
@@ -643,11 +653,10 @@ def rating_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-item count and mean rating, kept from the rating stream."""
-    from ratewise.sources.tables import RATINGS, table_path
     from ratewise.streaming import ingest
 
     st = stages(spark, data_dir)
-    root = f"{st.store.root}/stream_item_stats"
+    root = _stream_root(spark, data_dir, "item_stats")
     source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
     ingest.stream_item_stats(spark, source, st.catalog.select("item_id"), root)
     return ingest.read_item_stats(spark, root)

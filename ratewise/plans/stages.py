@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc
-from ratewise.operators.cleaning import CLEAN_COLUMNS, cleaning_counts, current_ratings, with_reason
+from ratewise.operators.cleaning import clean_ratings, cleaning_counts
 from ratewise.operators.joins import attach_items
 from ratewise.operators.split import apply_holdout, flag_validation, holdout_cutoffs
 from ratewise.plans.store import TableStore, path_exists
@@ -31,6 +31,7 @@ from ratewise.sources.tables import (
 )
 
 SPLIT_COLUMNS = ["user_id", "item_id", "rating", "title", "release_year", "genres", "rated_at"]
+SPLIT_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, title STRING, release_year INT, genres STRING, rated_at TIMESTAMP"
 CATALOG_COLUMNS = ["item_id", "title", "release_year", "genres", "snapshot"]
 
 
@@ -42,20 +43,22 @@ class Stages:
         self.data_dir = data_dir
         self.p = p
         self.seed = seed
-        self.store = store or TableStore.for_inputs(spark, input_paths(data_dir, [RATINGS, FILM_LINES]))
+        # Ingested tables depend on the inputs; everything from the split on also on p and seed.
+        self.inputs = store or TableStore.for_inputs(spark, input_paths(data_dir, [RATINGS, FILM_LINES]))
+        self.store = TableStore(spark, f"{self.inputs.root}/p={p},seed={seed}")
 
     # Catalogue ---------------------------------------------------------------------
 
     @cached_property
     def catalog_versions(self) -> DataFrame:
-        return self.store.materialize(
+        return self.inputs.materialize(
             "catalog_versions",
             lambda: cat.catalog_versions(cat.parse_catalog_lines(read_film_lines(self.spark, self.data_dir))),
         )
 
     @cached_property
     def catalog_rejects(self) -> DataFrame:
-        return self.store.materialize(
+        return self.inputs.materialize(
             "catalog_rejects", lambda: cat.catalog_line_rejects(read_film_lines(self.spark, self.data_dir))
         )
 
@@ -63,46 +66,41 @@ class Stages:
     def catalog(self) -> DataFrame:
         """Current catalogue: item_id, title, release_year, genres (array), snapshot."""
         versions = self.catalog_versions
-        self.store.materialize("catalog_history", lambda: cat.replaced_versions(versions))
-        return self.store.materialize("catalog", lambda: cat.current_catalog(versions).select(*CATALOG_COLUMNS))
+        self.inputs.materialize("catalog_history", lambda: cat.replaced_versions(versions))
+        return self.inputs.materialize("catalog", lambda: cat.current_catalog(versions).select(*CATALOG_COLUMNS))
 
     # Ratings -----------------------------------------------------------------------
 
     @cached_property
     def clean_ratings(self) -> DataFrame:
         """One current valid rating per (user_id, item_id)."""
-        if not self.store.exists("clean_ratings"):
-            ratings = read_ratings(self.spark, self.data_dir)
-            checked = with_reason(ratings, self.catalog.select("item_id"))
-            # The two outputs are two scans of the Parquet log rather than one cached scan:
-            # caching would hold the whole log in executor memory and local disk, and a lost
-            # executor would lose its blocks.
-            q = self.store.materialize(
-                "rating_quarantine", lambda: checked.where(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
-            )
-            kept = self.store.write(
-                current_ratings(checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)), "clean_ratings"
-            )
-            # A row count of the Parquet log comes from its footers.
-            n_read = ratings.count()
-            counts = cleaning_counts(n_read, q.count(), kept.count())
-            self.store.materialize("cleaning_counts", lambda: self.spark.createDataFrame([counts]))
-        return self.store.read("clean_ratings")
+        # The outputs are scans of the Parquet log rather than one cached scan: caching would
+        # hold the whole log in executor memory and local disk, and a lost executor would lose
+        # its blocks. Each is written on its own, so a stop between them loses none.
+        ratings = read_ratings(self.spark, self.data_dir)
+        clean, quarantine = clean_ratings(ratings, self.catalog)
+        rejected = self.inputs.materialize("rating_quarantine", lambda: quarantine)
+        kept = self.inputs.materialize("clean_ratings", lambda: clean)
+        if not self.inputs.exists("cleaning_counts"):
+            # Row counts of Parquet tables come from their footers.
+            counts = cleaning_counts(ratings.count(), rejected.count(), kept.count())
+            self.inputs.materialize("cleaning_counts", lambda: self.spark.createDataFrame([counts]))
+        return kept
 
     @cached_property
     def quarantine(self) -> DataFrame:
         self.clean_ratings
-        return self.store.read("rating_quarantine")
+        return self.inputs.read("rating_quarantine")
 
     @cached_property
     def counts(self) -> DataFrame:
         self.clean_ratings
-        return self.store.read("cleaning_counts")
+        return self.inputs.read("cleaning_counts")
 
     @cached_property
     def attached(self) -> DataFrame:
         """Clean ratings with catalogue title, release_year and genres text."""
-        return self.store.materialize("attached", lambda: attach_items(self.clean_ratings, self.catalog))
+        return self.inputs.materialize("attached", lambda: attach_items(self.clean_ratings, self.catalog))
 
     # Split -------------------------------------------------------------------------
 

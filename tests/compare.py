@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ["ratings", "film_lines", "rating_lines"]
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

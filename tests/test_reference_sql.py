@@ -1,8 +1,7 @@
 """Every analysis job against its reference SQL run in DuckDB over the same tables."""
 
 import pytest
-from compare import diff_rows, duck_rows
-from conftest import data_dir
+from compare import data_dir, diff_rows, duck_rows
 
 from ratewise.plans import analysis, analysis_sql
 
