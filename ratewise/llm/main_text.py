@@ -25,14 +25,14 @@ from ratewise.llm.page_blocks import Block, split_blocks
 from ratewise.llm.words import text_buffers, word_hashes
 
 #: Pages (those with the smallest hash of their id) that training starts from, and layouts made of their texts.
-SAMPLED_PAGES, LAYOUTS = 300, 4000
-PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 512, 32, 6, 16
+SAMPLED_PAGES, LAYOUTS = 300, 3000
+PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 2048, 32, 6, 16
 EPOCHS, BATCH, RATE = 6, 32, 0.01
 
 _PART = re.compile(r"[a-z]+")
 
 
-@lru_cache(maxsize=10_000)
+@lru_cache(maxsize=1_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     vector = np.zeros(PATH_SIZE)
     for depth, element in enumerate(reversed(path)):
@@ -43,6 +43,13 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return vector
 
 
+def _distinct_paths(blocks: list[Block]) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the blocks' distinct paths, and each block's row in them."""
+    rows: dict[tuple[str, ...], int] = {}
+    at = np.array([rows.setdefault(b.path, len(rows)) for b in blocks])
+    return np.array([_path_vector(p) for p in rows]), at
+
+
 def _text_vectors(blocks: list[Block]) -> np.ndarray:
     data, ends = text_buffers(pa.array([b.text for b in blocks], pa.string()))
     words, bounds = word_hashes(data, ends, 0, len(blocks))
@@ -63,10 +70,14 @@ class Labeller:
 
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
-        size = PATH_SIZE + WORD_SIZE + MEASURES
         self.weights = {}
         for way in "fb":
-            self.weights |= {f"x{way}": rng.normal(0, 0.1, (size, 4 * HIDDEN)), f"h{way}": rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)), f"b{way}": np.zeros(4 * HIDDEN)}
+            self.weights |= {
+                f"p{way}": rng.normal(0, 0.1, (PATH_SIZE, 4 * HIDDEN)),
+                f"x{way}": rng.normal(0, 0.1, (WORD_SIZE + MEASURES, 4 * HIDDEN)),
+                f"h{way}": rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)),
+                f"b{way}": np.zeros(4 * HIDDEN),
+            }
             self.weights[f"b{way}"][HIDDEN : 2 * HIDDEN] = 1.0  # remember at first
         self.weights |= {"out": rng.normal(0, 0.2, 2 * HIDDEN), "bias": np.zeros(1)}
 
@@ -98,9 +109,14 @@ class Labeller:
         both = np.concatenate([ahead, self._turned(back, sizes)], axis=2)
         return both @ self.weights["out"] + self.weights["bias"], {"both": both, "f": kept_f, "b": kept_b}
 
-    def _gradients(self, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    def _projected(self, paths: np.ndarray, at: np.ndarray, texts: np.ndarray) -> dict[str, np.ndarray]:
+        """Inputs times the input weights; those of a path are worked out once for all its blocks."""
         w = self.weights
-        logits, kept = self.logits({way: x @ w[f"x{way}"] + w[f"b{way}"] for way in "fb"}, sizes)
+        return {way: (paths @ w[f"p{way}"])[at] + texts @ w[f"x{way}"] + w[f"b{way}"] for way in "fb"}
+
+    def _gradients(self, paths: np.ndarray, at: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        w = self.weights
+        logits, kept = self.logits(self._projected(paths, at, x), sizes)
         real = np.arange(x.shape[1]) < sizes[:, None]
         error = np.where(real, 1 / (1 + np.exp(-logits)) - y, 0) / real.sum()
         slopes = {"out": np.einsum("nt,nth->h", error, kept["both"]), "bias": np.array([error.sum()])}
@@ -119,6 +135,9 @@ class Labeller:
             dz = dz if way == "f" else self._turned(dz, sizes)
             slopes[f"x{way}"] = np.einsum("ntd,ntk->dk", x, dz, optimize=True)
             slopes[f"b{way}"] = dz.sum((0, 1))
+            by_path = np.zeros((len(paths), 4 * HIDDEN))
+            np.add.at(by_path, at.ravel(), dz.reshape(-1, 4 * HIDDEN))
+            slopes[f"p{way}"] = paths.T @ by_path
         return slopes
 
     def fit(self, pages: list[list[tuple[Block, bool]]], seed: int = 1) -> Labeller:
@@ -130,17 +149,17 @@ class Labeller:
         for low in range(0, len(pages), BATCH):
             group = pages[low : low + BATCH]
             sizes = np.array([len(p) for p in group])
-            x, y = np.zeros((len(group), sizes.max(), PATH_SIZE + WORD_SIZE + MEASURES), np.float32), np.zeros((len(group), sizes.max()))
-            for i, page in enumerate(group):
-                found = [block for block, _ in page]
-                x[i, : len(page)] = np.hstack([[_path_vector(b.path) for b in found], _text_vectors(found)])
-                y[i, : len(page)] = [label for _, label in page]
-            batches.append((x, y, sizes))
+            real = np.arange(sizes.max()) < sizes[:, None]
+            at, x, y = np.zeros(real.shape, np.int64), np.zeros((*real.shape, WORD_SIZE + MEASURES)), np.zeros(real.shape)
+            found = [block for page in group for block, _ in page]
+            paths, at[real] = _distinct_paths(found)
+            x[real], y[real] = _text_vectors(found), [label for page in group for _, label in page]
+            batches.append((paths.astype(bool), at, x, y, sizes))
         step = 0
         for epoch in range(EPOCHS):
             for i in rng.permutation(len(batches)):
                 step += 1
-                for k, slope in self._gradients(*batches[i]).items():
+                for k, slope in self._gradients(batches[i][0].astype(float), *batches[i][1:]).items():
                     mean[k] = 0.9 * mean[k] + 0.1 * slope
                     spread[k] = 0.99 * spread[k] + 0.01 * slope**2
                     rate = RATE * 0.6**epoch
@@ -151,20 +170,15 @@ class Labeller:
         """For each page, which of its blocks are main text."""
         labels = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
-        w = self.weights
         for low in range(0, len(order), 256):
             group = order[low : low + 256]
             blocks = [b for i in group for b in pages[i]]
-            paths: dict[tuple[str, ...], int] = {}
-            at = np.array([paths.setdefault(b.path, len(paths)) for b in blocks])
-            path_vectors, text_vectors = np.array([_path_vector(p) for p in paths]), _text_vectors(blocks)
             sizes = np.array([len(pages[i]) for i in group])
-            real, projected = np.arange(sizes.max()) < sizes[:, None], {}
-            for way in "fb":
-                projected[way] = np.zeros((*real.shape, 4 * HIDDEN))
-                weights = w[f"x{way}"]
-                projected[way][real] = (path_vectors @ weights[:PATH_SIZE])[at] + text_vectors @ weights[PATH_SIZE:] + w[f"b{way}"]
-            logits, _ = self.logits(projected, sizes)
+            real, padded = np.arange(sizes.max()) < sizes[:, None], {}
+            for way, inputs in self._projected(*_distinct_paths(blocks), _text_vectors(blocks)).items():
+                padded[way] = np.zeros((*real.shape, 4 * HIDDEN))
+                padded[way][real] = inputs
+            logits, _ = self.logits(padded, sizes)
             for i, size, row in zip(group, sizes, logits):
                 labels[i] = row[:size] > 0
         return labels
