@@ -98,7 +98,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     chunks = map_batches(texts, _chunks, f"digest long, id {kind}, start int, n_words int")
     holders = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = staged(holders.where("first < last").select("digest", "first"), "shared")
-    repeats = join_narrow(chunks, shared, "digest").where("id > first").select("id", "start", "n_words").distinct()
+    repeats = chunks.join(shared, "digest").where("id > first").select("id", "start", "n_words").distinct()
     in_order = Window.partitionBy("id").orderBy("start", "n_words")
     apart = (F.col("start") > F.max(F.col("start") + F.col("n_words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).cast("int")
     runs = repeats.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
