@@ -38,19 +38,6 @@ def row_reason(check_arrival: bool = True) -> F.Column:
     )
 
 
-def with_reason(ratings: DataFrame, known_items: DataFrame, check_arrival: bool = True) -> DataFrame:
-    """Add ``reason``: null for a valid row, else bad_rating, bad_time or unknown_item.
-
-    ``known_items`` holds one column item_id with distinct ids. It is attached
-    with a left join; adaptive execution broadcasts it when it is small and
-    splits the skewed item keys otherwise.
-    """
-    known = known_items.select("item_id").withColumn("_known", F.lit(True))
-    joined = ratings.join(known, "item_id", "left")
-    reason = F.coalesce(row_reason(check_arrival), F.when(F.col("_known").isNull(), F.lit("unknown_item")))
-    return joined.withColumn("reason", reason).drop("_known")
-
-
 def current_ratings(valid: DataFrame, null_arrival_last: bool = False) -> DataFrame:
     """One row per (user_id, item_id): the latest epoch_s, then latest received_at, then higher rating.
 

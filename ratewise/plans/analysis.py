@@ -263,11 +263,11 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.item_stats(_train(spark, data_dir))
+    return stages(spark, data_dir).item_stats
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.user_stats(_train(spark, data_dir))
+    return stages(spark, data_dir).user_stats
 
 
 def user_mean_summary(spark: SparkSession, data_dir: str) -> DataFrame:

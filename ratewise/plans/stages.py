@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc
+from ratewise.operators import stats
 from ratewise.operators.cleaning import clean_ratings, cleaning_counts
 from ratewise.operators.joins import attach_items
 from ratewise.operators.split import apply_holdout, flag_validation, holdout_cutoffs
@@ -157,3 +158,13 @@ class Stages:
     @cached_property
     def validation(self) -> DataFrame:
         return self._part(True)
+
+    # Statistics that many tables and charts start from ---------------------------------
+
+    @cached_property
+    def item_stats(self) -> DataFrame:
+        return self.store.materialize("item_stats", lambda: stats.item_stats(self.train))
+
+    @cached_property
+    def user_stats(self) -> DataFrame:
+        return self.store.materialize("user_stats", lambda: stats.user_stats(self.train))

@@ -118,20 +118,13 @@ class TableStore:
     # Versioned tables -----------------------------------------------------------------
     # Version n of ``name`` is the table ``name/v=n``; history stays readable.
 
-    def versions(self, name: str) -> list[int]:
-        found = []
-        for child in list_children(self.spark, f"{self.root}/{name}"):
-            m = _VERSION.match(child)
-            if m and self.exists(f"{name}/{child}"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def read_version(self, name: str, version: int | None = None) -> DataFrame | None:
-        found = self.versions(name)
-        if not found:
-            return None
-        chosen = found[-1] if version is None else version
-        return self.read(f"{name}/v={chosen}")
+    def latest_version(self, name: str) -> int | None:
+        """The highest finished version; the folder is listed once and searched from the top."""
+        found = (_VERSION.match(child) for child in list_children(self.spark, f"{self.root}/{name}"))
+        for version in sorted((int(m.group(1)) for m in found if m), reverse=True):
+            if self.exists(f"{name}/v={version}"):
+                return version
+        return None
 
     def write_version(self, df: DataFrame, name: str, version: int) -> DataFrame:
         """Write version ``version`` unless it is already finished; idempotent on replay."""

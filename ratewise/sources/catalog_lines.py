@@ -121,15 +121,3 @@ def replaced_versions(versions: DataFrame) -> DataFrame:
         .where(_version_order() != F.col("_best"))
         .drop("_best")
     )
-
-
-def upsert_catalog(existing: DataFrame | None, incoming_versions: DataFrame) -> DataFrame:
-    """Merge new catalogue versions into an existing catalogue; the later snapshot wins.
-
-    ``existing`` is a catalogue as returned by ``current_catalog`` extended with
-    file and line_no, or None for the first load.
-    """
-    if existing is None:
-        return incoming_versions
-    cols = ["item_id", "title", "release_year", "genres", "snapshot", "file", "line_no"]
-    return existing.select(*cols).unionByName(incoming_versions.select(*cols))

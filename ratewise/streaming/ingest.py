@@ -1,44 +1,37 @@
 """Structured Streaming ingest of the rating log.
 
-``ingest_ratings`` keeps the clean ratings table current from a stream of rating
-log files. The current rating of a (user_id, item_id) pair is a maximum over
-(epoch_s, received_at, rating), so the stream keeps it as a streaming aggregate
-in Spark's state store: late rows are never dropped, they win a pair exactly
-when they would win in the batch cleaning, and repeats change nothing. Each
-micro-batch's changed pairs are written with ``foreachBatch`` to a folder named
-by the batch id, so a batch replayed after a restart overwrites nothing and is
-idempotent; reading the table takes the latest change of every pair.
-
-Invalid rows are quarantined by a second, stateless query with its own
-checkpoint, again one folder per batch id, so each row is written once.
-
-``stream_item_stats`` keeps a running count and mean per item where a re-rating
-replaces the pair's earlier rating. A state in ``applyInPandasWithState``
-keyed by a block of user ids and a block of item ids holds the current rating
-of every pair of the key's users and items; it turns each change of a pair's
-current rating into a delta (count +1 for a new pair, rating difference for a
-replaced one). Every pair maps to exactly one key. A block is a range of
-2^USER_BLOCK_BITS user ids and 2^ITEM_BLOCK_BITS item ids, so one key's state
-holds at most 2^(USER_BLOCK_BITS + ITEM_BLOCK_BITS) ratings however many items
-a user rates, while with dense ids a key gathers the pairs of several users:
-the Python calls are far fewer than one per pair or one per user. A
-micro-batch sums the deltas per item (combined map-side) and adds them to the
-previous version of the item table, written as one version per batch id.
+``ingest_ratings`` keeps the clean ratings table current from a stream of rating log
+files. The current rating of a (user_id, item_id) pair is a maximum over (epoch_s,
+received_at, rating), so a maximum over per-batch maxima is the same: each micro-batch
+writes its own winners, and readers take the winner among batches. Late rows are never
+dropped, repeats change nothing, and no state is kept in executor memory however many
+pairs there are. Tables are named by batch id and written once, so a batch replayed after
+a restart changes nothing. Every ``BATCHES_PER_MERGE`` batches are merged into one table,
+which keeps the number of tables to read small.
+
+``stream_item_stats`` also keeps a running count and sum of ratings per item: it compares
+a batch's winners with the table as it was before the batch, so that a re-rating replaces
+the pair's earlier rating, and writes the item totals as a new version per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ratewise.operators.cleaning import CLEAN_COLUMNS, with_reason
-from ratewise.plans.store import TableStore, list_children
+from ratewise.operators.cleaning import CLEAN_COLUMNS, clean_ratings, current_ratings
+from ratewise.plans.store import TableStore
 
 RATINGS_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, epoch_s BIGINT, received_at TIMESTAMP"
+TOTALS_SCHEMA = "item_id BIGINT, n BIGINT, total DOUBLE"
+PAIR = ["user_id", "item_id"]
+
+#: Files of the log in a micro-batch, so that a long log is not read as one batch.
+FILES_PER_BATCH = 1000
+#: Batches whose winners are merged into one table. Fixed, as it names the saved tables.
+BATCHES_PER_MERGE = 50
 
 
 def as_glob(path: str) -> str:
@@ -47,186 +40,109 @@ def as_glob(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}"
 
 
-def rating_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def rating_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream over the Parquet rating log files at ``path`` (a folder or glob)."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def _write_batch(store: TableStore, name: str):
-    """foreachBatch sink: one finished-once table per batch id, so a replayed batch is a no-op."""
+def _winners(store: TableStore, end: int) -> DataFrame:
+    """The winners of all batches below ``end``, merged ones first: at most one row per pair and table."""
+    merged = end // BATCHES_PER_MERGE
+    names = [f"merged_winners/v={m}" for m in range(merged)]
+    names += [f"winners/v={b}" for b in range(merged * BATCHES_PER_MERGE, end)]
+    if not names:
+        return store.spark.createDataFrame([], RATINGS_SCHEMA)
+    # One relation over all tables, so the plan does not grow with their number.
+    return store.spark.read.schema(RATINGS_SCHEMA).parquet(*[store.finished_path(name) for name in names])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.materialize(f"{name}/batch_id={batch_id}", lambda: batch)
 
-    return write
+def _save_batch(store: TableStore, batch: DataFrame, batch_id: int, known_items: DataFrame) -> DataFrame:
+    """Write the batch's winners and quarantined rows once, and merge winners when enough batches are there."""
+    clean, quarantine = clean_ratings(batch, known_items)
+    store.write_version(quarantine, "quarantine", batch_id)
+    winners = store.write_version(clean, "winners", batch_id)
+    merged, rest = divmod(batch_id + 1, BATCHES_PER_MERGE)
+    if rest == 0:
+        paths = [store.finished_path(f"winners/v={b}") for b in range(batch_id + 1 - BATCHES_PER_MERGE, batch_id + 1)]
+        together = store.spark.read.schema(RATINGS_SCHEMA).parquet(*paths)
+        store.write_version(current_ratings(together), "merged_winners", merged - 1)
+    return winners
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    query = writer.start()
-    query.awaitTermination()
-    return query
+def _run(source: DataFrame, save: Callable[[DataFrame, int], None], root: str) -> None:
+    """Pass all input that is available now to ``save``, from where the last run stopped."""
+    writer = source.writeStream.option("checkpointLocation", f"{root}/_checkpoints/batches")
+    writer.trigger(availableNow=True).foreachBatch(save).start().awaitTermination()
 
 
 def ingest_ratings(spark: SparkSession, source: DataFrame, known_items: DataFrame, root: str) -> None:
     """Run the ingest until the stream's available input is consumed.
 
-    ``root`` holds the change folders and checkpoints; rerunning with the same
-    root resumes where the last run stopped.
+    ``root`` holds the written tables and the checkpoint; rerunning with the same root
+    resumes where the last run stopped.
     """
     store = TableStore(spark, root)
-    checked = with_reason(source, known_items)
-    valid = checked.where(F.col("reason").isNull())
-    current = valid.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("epoch_s", "received_at", "rating")).alias("w")
-    ).select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.received_at").alias("received_at"))
-    _run(
-        current.writeStream.outputMode("update").foreachBatch(_write_batch(store, "changes")),
-        f"{root}/_checkpoints/clean",
-    )
-    quarantined = checked.where(F.col("reason").isNotNull()).select(*CLEAN_COLUMNS, "reason")
-    _run(
-        quarantined.writeStream.outputMode("append").foreachBatch(_write_batch(store, "quarantine")),
-        f"{root}/_checkpoints/quarantine",
-    )
 
+    def save(batch: DataFrame, batch_id: int) -> None:
+        _save_batch(store, batch, batch_id, known_items)
 
-def _read_batches(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The finished per-batch tables of ``name`` as one scan, with their batch_id.
-
-    All finished folders go to one Parquet relation, so the plan does not grow
-    with the number of micro-batches.
-    """
-    store = TableStore(spark, root)
-    paths = []
-    for child in list_children(spark, f"{root}/{name}"):
-        if child.startswith("batch_id="):
-            path = store.finished_path(f"{name}/{child}")
-            if path is not None:
-                paths.append(path)
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).withColumn(
-        "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("bigint")
-    )
+    _run(source, save, root)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The clean ratings table: the latest change of every pair across batches."""
-    changes = _read_batches(spark, root, "changes")
-    if changes is None:
-        return spark.createDataFrame([], RATINGS_SCHEMA)
-    best = changes.groupBy("user_id", "item_id").agg(F.max_by(F.struct(*CLEAN_COLUMNS), F.col("batch_id")).alias("w"))
-    return best.select(*[F.col(f"w.{c}").alias(c) for c in CLEAN_COLUMNS])
+    """The clean ratings table: the winner of every pair across batches."""
+    store = TableStore(spark, root)
+    latest = store.latest_version("winners")
+    return current_ratings(_winners(store, 0 if latest is None else latest + 1))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    rows = _read_batches(spark, root, "quarantine")
-    if rows is None:
-        return spark.createDataFrame([], RATINGS_SCHEMA + ", reason STRING")
-    return rows.drop("batch_id")
+    """Every invalid row of the log with its reason."""
+    store = TableStore(spark, root)
+    latest = store.latest_version("quarantine")
+    schema = RATINGS_SCHEMA + ", reason STRING"
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[store.finished_path(f"quarantine/v={b}") for b in range(latest + 1)])
 
 
 # Running item statistics ---------------------------------------------------------------
 
-_DELTA_SCHEMA = "item_id BIGINT, dn BIGINT, dsum DOUBLE"
-# User and item ids per state key: at most 2 ** USER_BLOCK_BITS users and 2 ** ITEM_BLOCK_BITS
-# items. Fixed, as they key the saved state.
-USER_BLOCK_BITS = 4
-ITEM_BLOCK_BITS = 16
-_PAIR_STATE = (
-    "users ARRAY<BIGINT>, items ARRAY<BIGINT>, epochs ARRAY<BIGINT>, received ARRAY<BIGINT>, ratings ARRAY<DOUBLE>"
-)
-
 
-def _pair_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per block of users and items: merge the batch into the current ratings and emit item deltas.
+def item_changes(winners: DataFrame, before: DataFrame) -> DataFrame:
+    """What a batch's winners change per item: rows of item_id, n and total to add.
 
-    The state holds the current rating of every pair of the block (the winner
-    by epoch_s, received_at, rating). A new pair adds (1, rating) to its item;
-    a replaced rating adds (0, new - old). Calls are per key and batch, not per
-    rating, and the merge is a dictionary pass over the key's new rows.
+    A new pair adds one rating. A pair that ``before`` holds adds the difference between
+    its new and its old current rating.
     """
-    current: dict[tuple[int, int], tuple[int, int, float]] = {}
-    if state.exists:
-        users, items, epochs, received, ratings = state.get
-        current = {
-            (int(u), int(i)): (int(e), int(r), float(v))
-            for u, i, e, r, v in zip(users, items, epochs, received, ratings)
-        }
-    before = {pair: value[2] for pair, value in current.items()}
-    touched = set()
-    for batch in batches:
-        rows = zip(batch["user_id"], batch["item_id"], batch["epoch_s"], batch["received_us"], batch["rating"])
-        for u, i, e, r, v in rows:
-            pair, cand = (int(u), int(i)), (int(e), int(r), float(v))
-            touched.add(pair)
-            old = current.get(pair)
-            if old is None or cand > old:
-                current[pair] = cand
-    if not touched:
-        return
-    state.update(
-        (
-            [pair[0] for pair in current],
-            [pair[1] for pair in current],
-            [v[0] for v in current.values()],
-            [v[1] for v in current.values()],
-            [v[2] for v in current.values()],
-        )
+    met = before.join(winners.select(*PAIR), PAIR, "left_semi")
+    rows = met.select(*CLEAN_COLUMNS, F.lit(True).alias("old")).unionByName(winners.select(*CLEAN_COLUMNS, F.lit(False).alias("old")))
+    order = F.struct("epoch_s", "received_at", "rating")
+    pairs = rows.groupBy(*PAIR).agg(F.max(order).alias("now"), F.max(F.when(F.col("old"), order)).alias("was"))
+    return pairs.select(
+        "item_id",
+        F.when(F.col("was").isNull(), 1).otherwise(0).cast("bigint").alias("n"),
+        (F.col("now.rating") - F.coalesce("was.rating", F.lit(0.0))).alias("total"),
     )
-    out_items, out_dn, out_dsum = [], [], []
-    for pair in touched:
-        new_rating = current[pair][2]
-        old_rating = before.get(pair)
-        if old_rating is None:
-            out_items.append(pair[1]), out_dn.append(1), out_dsum.append(new_rating)
-        elif new_rating != old_rating:
-            out_items.append(pair[1]), out_dn.append(0), out_dsum.append(new_rating - old_rating)
-    if out_items:
-        yield pd.DataFrame({"item_id": out_items, "dn": out_dn, "dsum": out_dsum})
 
 
 def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataFrame, root: str) -> None:
-    """Keep item_id, n, avg_rating current from the stream; versions per batch under ``root``."""
+    """Keep the count and sum of current ratings per item up to date from the stream, one version per batch."""
     store = TableStore(spark, root)
-    checked = with_reason(source, known_items)
-    valid = checked.where(F.col("reason").isNull()).select(
-        "user_id", "item_id", "epoch_s", F.unix_micros("received_at").alias("received_us"), "rating"
-    )
-    keyed = valid.withColumn("user_block", F.shiftright("user_id", USER_BLOCK_BITS)).withColumn(
-        "item_block", F.shiftright("item_id", ITEM_BLOCK_BITS)
-    )
-    deltas = keyed.groupBy("user_block", "item_block").applyInPandasWithState(
-        _pair_deltas, _DELTA_SCHEMA, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        per_item = batch.groupBy("item_id").agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"))
-        earlier = [v for v in store.versions("item_totals") if v < batch_id]
-        if earlier:
-            prev = store.read_version("item_totals", earlier[-1])
-            merged = prev.join(per_item, "item_id", "full_outer").select(
-                "item_id",
-                (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
-                (F.coalesce("total", F.lit(0.0)) + F.coalesce("dsum", F.lit(0.0))).alias("total"),
-            )
-        else:
-            merged = per_item.select("item_id", F.col("dn").alias("n"), F.col("dsum").alias("total"))
-        store.write_version(merged, "item_totals", batch_id)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        winners = _save_batch(store, batch, batch_id, known_items)
+        changes = item_changes(winners, _winners(store, batch_id))
+        totals = store.read(f"item_totals/v={batch_id - 1}") if batch_id else spark.createDataFrame([], TOTALS_SCHEMA)
+        added = totals.unionByName(changes).groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        store.write_version(added, "item_totals", batch_id)
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(merge), f"{root}/_checkpoints/item_stats")
+    _run(source, save, root)
 
 
 def read_item_stats(spark: SparkSession, root: str) -> DataFrame:
     """item_id, n, avg_rating from the latest version."""
-    latest = TableStore(spark, root).read_version("item_totals")
-    if latest is None:
-        return spark.createDataFrame([], "item_id BIGINT, n BIGINT, avg_rating DOUBLE")
-    return latest.where(F.col("n") > 0).select(
-        "item_id", F.col("n").cast("bigint").alias("n"), (F.col("total") / F.col("n")).alias("avg_rating")
-    )
+    store = TableStore(spark, root)
+    latest = store.latest_version("item_totals")
+    totals = spark.createDataFrame([], TOTALS_SCHEMA) if latest is None else store.read(f"item_totals/v={latest}")
+    return totals.select("item_id", "n", (F.col("total") / F.col("n")).alias("avg_rating"))

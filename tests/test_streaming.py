@@ -64,25 +64,27 @@ def test_item_stats_follow_re_ratings(spark, scratch_dir):
         assert got[k][0] == n and abs(got[k][1] - avg) < 1e-9
 
 
-def test_item_stats_across_state_blocks(spark, scratch_dir):
-    # Made-up rows whose users and items straddle the state's id blocks, with
-    # re-ratings of one pair split over two runs of the stream.
-    u0, u1 = (1 << ingest.USER_BLOCK_BITS) - 1, 1 << ingest.USER_BLOCK_BITS
-    i0, i1 = (1 << ingest.ITEM_BLOCK_BITS) - 1, 1 << ingest.ITEM_BLOCK_BITS
+def test_tables_and_item_stats_across_merged_batches(spark, scratch_dir, monkeypatch):
+    # Made-up rows, one run of the stream each: every two batches are merged, and pairs are
+    # re-rated within a merged table, across merged tables, and by a rating that is dated earlier.
+    monkeypatch.setattr(ingest, "BATCHES_PER_MERGE", 2)
     runs = [
-        [(u0, i0, 4.0, 1000, "1970-01-01 01:00:00"), (u0, i1, 3.0, 1000, "1970-01-01 01:00:00"),
-         (u1, i0, 2.0, 1000, "1970-01-01 01:00:00"), (u1, i1, 5.0, 1000, "1970-01-01 01:00:00")],
-        [(u0, i1, 1.0, 2000, "1970-01-01 02:00:00"), (u1, i0, 2.5, 900, "1970-01-01 02:00:00"),
-         (u1 + (1 << 40), i1, 4.5, 1000, "1970-01-01 02:00:00")],
+        [(15, 7, 4.0, 1000, "1970-01-01 01:00:00"), (15, 8, 3.0, 1000, "1970-01-01 01:00:00")],
+        [(16, 7, 2.0, 1000, "1970-01-01 01:00:00"), (16, 8, 5.0, 1000, "1970-01-01 01:00:00"), (15, 7, 1.5, 999, "1970-01-01 01:00:00")],
+        [(15, 8, 1.0, 2000, "1970-01-01 02:00:00"), (16, 7, 2.5, 900, "1970-01-01 02:00:00")],
+        [(1 << 40, 8, 4.5, 1000, "1970-01-01 02:00:00")],
+        [(15, 8, 2.0, 3000, "1970-01-01 02:00:00")],
     ]
     source_dir = os.path.join(scratch_dir, "log")
     root = os.path.join(scratch_dir, "stats")
-    known = spark.createDataFrame([(i0,), (i1,)], "item_id bigint")
+    known = spark.createDataFrame([(7,), (8,)], "item_id bigint")
     glob = os.path.join(source_dir, "part-*")
     for i, rows in enumerate(runs):
         df = spark.createDataFrame(rows, SCHEMA).withColumn("received_at", F.to_timestamp("received_at"))
         df.coalesce(1).write.parquet(os.path.join(source_dir, f"part-{i}"))
         ingest.stream_item_stats(spark, ingest.rating_stream(spark, glob), known, root)
+    assert sorted(os.listdir(os.path.join(root, "merged_winners"))) == ["v=0", "v=1"]
     got = {r.item_id: (r.n, r.avg_rating) for r in ingest.read_item_stats(spark, root).collect()}
-    # i0: 4.0 and 2.0 (the later 2.5 is dated earlier and loses); i1: 1.0 replaces 3.0, plus 5.0 and 4.5.
-    assert got == {i0: (2, 3.0), i1: (3, (1.0 + 5.0 + 4.5) / 3)}
+    assert got == {7: (2, 3.0), 8: (3, (2.0 + 5.0 + 4.5) / 3)}
+    current = {(r.user_id, r.item_id): r.rating for r in ingest.read_ingested(spark, root).collect()}
+    assert current == {(15, 7): 4.0, (16, 7): 2.0, (15, 8): 2.0, (16, 8): 5.0, (1 << 40, 8): 4.5}
