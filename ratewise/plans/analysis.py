@@ -16,9 +16,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, residuals, split, stats, time_split
+from ratewise.functions.columns import epoch_to_utc, lambda_grid
+from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, split, stats, time_split
+from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
+from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
 from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
@@ -159,6 +161,14 @@ def attach_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attach_items_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with the catalogue entry that was in force when they were given, instead of today's."""
+    st = stages(spark, data_dir)
+    return attach_items_as_of_op(st.clean_ratings, st.catalog_versions).select(
+        "user_id", "item_id", "rating", epoch_to_utc("epoch_s").alias("rated_at"), "snapshot", "title", "release_year", "genres"
+    )
+
+
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.epoch_to_timestamp(stages(spark, data_dir).clean_ratings.select("user_id", "item_id", "rating", "epoch_s"))
 
@@ -438,6 +448,40 @@ def score_ratings(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_
     return models(spark, data_dir).scored(lam)
 
 
+def score_new_ratings(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """Later rating drops scored with the model fitted on train; unseen users and items count with an effect of 0."""
+    m = models(spark, data_dir)
+    valid, _ = rl.parse_rating_lines(read_rating_lines(spark, data_dir), m.st.catalog.select("item_id"))
+    return bm.predict_any(current_ratings(valid), m.fit([lam]), m.st.catalog)
+
+
+def _item_positions(m: Models, lam: float) -> DataFrame:
+    """Train items in the order in which the full model recommends them, written as a table."""
+    store = m.st.store
+    partitions = int(m.st.spark.conf.get("spark.sql.shuffle.partitions"))
+    return store.materialize(
+        f"item_positions/lam={lam}",
+        lambda: recommend.item_positions(bm.item_scores(m.fit([lam])), partitions, lambda df: store.write(df, "item_order")),
+    )
+
+
+def recommend_items(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA, k: int = 10) -> DataFrame:
+    """For every train user, the ``k`` train items they haven't rated that the full model predicts highest."""
+    m = models(spark, data_dir)
+    users = m.fit([lam]).at(0)["user"].select("user_id", "b_user")
+    lists = recommend.recommend_items(users, _item_positions(m, lam), m.st.clean_ratings, k)
+    return lists.join(m.st.item_stats.select("item_id", "title"), "item_id").select(
+        "user_id", "position", "item_id", "title", (F.col("score") + F.col("b_user")).alias("prediction")
+    )
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """How many held-out items that users rated 4 or more are in the full model's top-k lists for them."""
+    m = models(spark, data_dir)
+    liked = m.st.validation.where(F.col("rating") >= 4)
+    return recommend.recommendation_quality(liked, _item_positions(m, lam), m.st.train, [1, 5, 10, 20, 50, 100])
+
+
 def rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
     """RMSE over the scored validation rows; null when any prediction is null."""
     scored = score_ratings(spark, data_dir, lam)

@@ -91,7 +91,8 @@ CURRENT_CATALOG_SQL = STAGES_SQL + (
     "\nSELECT item_id, title, release_year, string_split(genres, '|') AS genres, snapshot FROM catalog"
 )
 
-PARSE_RATING_LINES_SQL = STAGES_SQL + r"""
+# Valid rows of the raw rating drops.
+_DROPS = r"""
 , rl AS (
   SELECT string_split(regexp_replace(value, '\r$', ''), '::') AS f FROM rating_lines
 ), typed AS (
@@ -110,7 +111,10 @@ PARSE_RATING_LINES_SQL = STAGES_SQL + r"""
   WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND epoch_s IS NOT NULL
     AND NOT isnan(rating) AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
     AND epoch_s > 0 AND item_id IN (SELECT item_id FROM catalog)
-), merged AS (
+)"""
+
+PARSE_RATING_LINES_SQL = STAGES_SQL + _DROPS + """
+, merged AS (
   SELECT * FROM clean UNION ALL SELECT * FROM drops
 )
 SELECT user_id, item_id, rating, epoch_s, received_at FROM (
@@ -536,3 +540,63 @@ TIME_HOLDOUT_LEADERBOARD_SQL = STAGES_SQL + _TIME_SPLIT + """
 , tvalidation AS (SELECT user_id, item_id, rating, title, release_year, genres, rated_at FROM tassigned WHERE is_validation)""" + _models_sql(
     _GRID, "ttrain", "tvalidation"
 ) + _BOARD_SQL.format(validation="tvalidation")
+
+ATTACH_ITEMS_AS_OF_SQL = STAGES_SQL + """
+, versions AS (
+  SELECT item_id, snapshot, title, release_year, string_split(genres, '|') AS genres FROM titled
+  QUALIFY row_number() OVER (PARTITION BY item_id, snapshot ORDER BY line_no DESC, file DESC) = 1
+), met AS (
+  SELECT c.user_id, c.item_id, c.rating, make_timestamp(c.epoch_s * 1000000) AS rated_at, v.* EXCLUDE (item_id),
+         CAST(v.snapshot AS TIMESTAMP) <= make_timestamp(c.epoch_s * 1000000) AS begun
+  FROM clean c JOIN versions v USING (item_id)
+)
+SELECT user_id, item_id, rating, rated_at, snapshot, title, release_year, genres FROM met
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id
+                           ORDER BY begun DESC, CASE WHEN begun THEN snapshot END DESC, snapshot) = 1"""
+
+SCORE_NEW_RATINGS_SQL = STAGES_SQL + _models_sql(_FULL_LAMBDA) + _DROPS + """
+, fresh AS (
+  SELECT user_id, item_id, rating FROM drops
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) = 1
+), genre_means AS (
+  SELECT g.item_id, avg(coalesce(bg.b_genre, 0)) AS b
+  FROM (SELECT item_id, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM catalog) g
+  LEFT JOIN bg ON bg.genre = g.genre GROUP BY g.item_id
+)
+SELECT f.user_id, f.item_id, f.rating, bu.b_user IS NULL AS new_user, bi.b_item IS NULL AS new_item,
+       mu.mu + coalesce(bi.b_item, 0) + coalesce(bu.b_user, 0) + coalesce(byear.b_year, 0) + gm.b AS prediction
+FROM fresh f CROSS JOIN mu JOIN catalog k ON k.item_id = f.item_id JOIN genre_means gm ON gm.item_id = f.item_id
+LEFT JOIN bi ON bi.item_id = f.item_id LEFT JOIN bu ON bu.user_id = f.user_id
+LEFT JOIN byear ON byear.release_year IS NOT DISTINCT FROM k.release_year"""
+
+# Every train user with every train item and its score: the prediction less the user's effect.
+_CANDIDATES = """
+, listed AS (
+  SELECT DISTINCT item_id, title, release_year, genres FROM train
+), scores AS (
+  SELECT l.item_id, l.title, mu.mu + bi.b_item + byear.b_year
+         + (SELECT avg(b_genre) FROM bg WHERE list_contains(string_split(l.genres, '|'), bg.genre)) AS score
+  FROM listed l CROSS JOIN mu JOIN bi ON bi.item_id = l.item_id
+  JOIN byear ON byear.release_year IS NOT DISTINCT FROM l.release_year
+), candidates AS (
+  SELECT bu.user_id, s.item_id, s.title, s.score, s.score + bu.b_user AS prediction FROM bu CROSS JOIN scores s
+)"""
+
+RECOMMEND_ITEMS_SQL = STAGES_SQL + _models_sql(_FULL_LAMBDA) + _CANDIDATES + """
+SELECT user_id, CAST(row_number() OVER best_first AS INTEGER) AS position, item_id, title, prediction
+FROM candidates ANTI JOIN clean USING (user_id, item_id)
+WINDOW best_first AS (PARTITION BY user_id ORDER BY round(score, 8) DESC, item_id)
+QUALIFY row_number() OVER best_first <= 10"""
+
+RECOMMENDATION_QUALITY_SQL = STAGES_SQL + _models_sql(_FULL_LAMBDA) + _CANDIDATES + """
+, places AS (
+  SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 8) DESC, item_id) AS place
+  FROM candidates ANTI JOIN train USING (user_id, item_id)
+), per_user AS (
+  SELECT k, user_id, count(*) AS n, count(*) FILTER (place <= k) AS hits
+  FROM (SELECT unnest([1, 5, 10, 20, 50, 100]) AS k), validation JOIN places USING (user_id, item_id)
+  WHERE rating >= 4 GROUP BY k, user_id
+)
+SELECT CAST(k AS INTEGER) AS k, count(*) AS n_users, CAST(sum(hits) AS BIGINT) AS hits,
+       sum(hits) / (k * count(*)) AS precision, avg(hits / n) AS recall
+FROM per_user GROUP BY k"""

@@ -286,6 +286,46 @@ def predict(validation: DataFrame, fit: BiasFit, k: int = 0) -> DataFrame:
     )
 
 
+def predict_any(rows: DataFrame, fit: BiasFit, catalog: DataFrame, k: int = 0) -> DataFrame:
+    """The full model's prediction for every row, users and items that the fit has never seen included.
+
+    An effect whose key is unseen counts as 0, also a genre's in the mean over an item's
+    genres. Release year and genres (a list) come from ``catalog``. Returns user_id, item_id,
+    rating, new_user, new_item and prediction, which is never null.
+    """
+    t = fit.at(k)
+    zero = F.lit(0.0)
+    genre = catalog.select("item_id", F.explode(F.array_distinct("genres")).alias("genre")).join(t["genre"], "genre", "left")
+    means = genre.groupBy("item_id").agg(F.avg(F.coalesce("b_genre", zero)).alias("b_genre"))
+    years = t["year"].select(F.col("release_year").alias("_y"), "b_year")
+    listed = catalog.select("item_id", "release_year").join(years, F.col("release_year").eqNullSafe(F.col("_y")), "left")
+    side = listed.join(means, "item_id", "left").select(
+        "item_id", (F.coalesce("b_year", zero) + F.coalesce("b_genre", zero)).alias("b_listed")
+    )
+    scored = (
+        rows.select("user_id", "item_id", "rating")
+        .join(side, "item_id", "left")
+        .join(t["item"].select("item_id", "b_item"), "item_id", "left")
+        .join(t["user"].select("user_id", "b_user"), "user_id", "left")
+    )
+    effects = [F.coalesce(name, zero) for name in ("b_item", "b_user", "b_listed")]
+    return scored.select(
+        "user_id",
+        "item_id",
+        "rating",
+        F.col("b_user").isNull().alias("new_user"),
+        F.col("b_item").isNull().alias("new_item"),
+        (F.lit(float(fit.mu or 0.0)) + effects[0] + effects[1] + effects[2]).alias("prediction"),
+    )
+
+
+def item_scores(fit: BiasFit, k: int = 0) -> DataFrame:
+    """item_id and score: the full model's prediction for an item, less the user's effect."""
+    return fit.item_side.select(
+        "item_id", (F.lit(float(fit.mu or 0.0)) + F.col("b_item")[k] + F.col("b_year")[k] + F.col("b_genre_mean")[k]).alias("score")
+    )
+
+
 def full_residuals(rows: DataFrame, fit: BiasFit, k: int = 0, keep: list[str] | None = None) -> DataFrame:
     """Rows with ``residual``: rating minus the full model's prediction at penalty index k.
 

@@ -19,7 +19,8 @@ ORDERED = {"sort_ratings", "preview", "temporal_drift", "rating_frequencies", "g
 # The input with nulls, repeated rows and repeated keys gets the ingest and model jobs.
 ODD = ["clean_ratings", "current_catalog", "parse_rating_lines", "train_validation_split", "item_stats",
        "genre_rating_stats_substring", "model_leaderboard", "predict", "temporal_drift", "user_genre_affinity",
-       "stream_item_stats", "time_holdout_split", "time_holdout_leaderboard"]
+       "stream_item_stats", "time_holdout_split", "time_holdout_leaderboard", "attach_items_as_of", "score_new_ratings",
+       "recommend_items", "recommendation_quality"]
 
 
 def _check(spark, folder, name):
