@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ratewise.llm.bpe import decode_ids, encode_texts, round_trip_digests
 from ratewise.llm.jaccard_join import jaccard_components
-from ratewise.llm.licences import find_licences, known_licences
+from ratewise.llm.licences import find_licences, full_texts, known_licences
 from ratewise.llm.minhash import edited_fingerprints, near_duplicates
 from ratewise.llm.packing import pack_documents, packed_sequences, plan_bins
 from ratewise.llm.quality import select_good
@@ -161,6 +162,25 @@ def test_licences_are_found_in_any_spelling(spark):
     assert {(r.doc_id, r.line, r.licence) for r in found if r.line in (0, 2) and r.doc_id != 0 or r.line == 0} == {(0, 0, "MIT"), (1, 2, "MIT")}
 
 
+def test_full_licence_texts_are_found_however_wrapped(spark):
+    third = "Neither the name of Example Ltd nor the names of its contributors"
+    texts = {}
+    for licence, text in full_texts():
+        if licence in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Unlicense"):  # without copyright lines of their own
+            paragraphs = text.replace("Neither the name of the copyright holder nor the names of its contributors", third).split("\n\n")
+            for width in (60, 66, 72, 78):
+                texts["Copyright (c) 2020, Example Ltd\nAll rights reserved.\n\n" + "\n\n".join(textwrap.fill(p, width) for p in paragraphs)] = licence
+        else:
+            texts["\n".join(f" * {line}" for line in text.replace("[yyyy] [name of copyright owner]", "2020 Example Ltd").split("\n"))] = licence
+    isc = "notice and this permission notice appear in all copies."
+    assert any(f"\ncopyright {isc}" in text for text in texts)
+    rows = [(i, text, "", "", 0, "", "") for i, text in enumerate(texts)]
+    rows.append((-1, 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file', "", "", 0, "", ""))
+    found = {(r.doc_id, r.line): r.licence for r in find_licences(spark.createDataFrame(rows, SCHEMA), known_licences(spark)).collect()}
+    assert {i: found.get((i, 0)) for i in range(len(texts))} == dict(enumerate(texts.values()))
+    assert found[-1, 1] == "Apache-2.0" and {"GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"} <= set(texts.values())
+
+
 def test_empty_tables_give_empty_results(nothing, tokenizer, spark):
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT")
     results = [
