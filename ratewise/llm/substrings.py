@@ -30,6 +30,10 @@ LONGEST = 16
 #: Least length of a removed run. Of a shared passage of over 50 words, whole chunks cover at least this much.
 MIN_WORDS = 28
 
+#: Factor between neighbouring words in a passage's digest, and its inverse modulo 2**64.
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -47,25 +51,48 @@ def chunk_starts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(since % LONGEST == 0)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, first word and number of words of every chunk."""
+def passages(starts: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the shortest runs of whole chunks, in one text, of at least ``min_words`` words.
+
+    There is one from every chunk on and one up to every chunk, as far as the text
+    reaches, so those within a longer run cover all of it.
+    """
+    stops = np.append(starts[1:], bounds[-1])
+    text = np.searchsorted(bounds, starts, side="right") - 1
+    last = np.searchsorted(stops, starts + min_words)
+    onward = np.flatnonzero(last < len(stops))
+    onward = onward[stops[last[onward]] <= bounds[text[onward] + 1]]
+    first = np.searchsorted(starts, stops - min_words, side="right") - 1
+    upto = np.flatnonzero(first >= 0)
+    upto = upto[starts[first[upto]] >= bounds[text[upto]]]
+    runs = np.unique(np.concatenate([onward * len(starts) + last[onward], first[upto] * len(starts) + upto]))
+    return starts[runs // len(starts)], stops[runs % len(starts)]
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    powers = np.full(n, factor, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Digest, first word and number of words of every passage."""
     for batch in batches:
         data, ends = text_buffers(batch.column("text"))
         for low, high in blocks(ends):
             words, bounds = word_hashes(data, ends, low, high)
             if not len(words):
                 continue
-            starts = chunk_starts(words, bounds)
-            sizes = np.diff(starts, append=len(words))
-            place = np.arange(len(words)) - np.repeat(starts, sizes)
-            digests = mix(np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts))
+            starts, stops = passages(chunk_starts(words, bounds), bounds, min_words)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_FACTOR, len(words)), dtype=np.uint64)])
+            digests = mix((total[stops] - total[starts]) * _powers(_INVERSE, len(words))[starts] + (stops - starts).astype(np.uint64))
             owner = np.searchsorted(bounds, starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digests.view(np.int64)),
                     batch.column("id").take(pa.array(low + owner)),
                     pa.array((starts - bounds[owner]).astype(np.int32)),
-                    pa.array(sizes.astype(np.int32)),
+                    pa.array((stops - starts).astype(np.int32)),
                 ],
                 ["digest", "id", "start", "n_words"],
             )
@@ -88,22 +115,22 @@ def _cut_out(text: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of at least ``min_words`` words that a document with a smaller id holds too.
+    """Runs of words made up of passages of at least ``min_words`` words that a document with a smaller id holds too.
 
     Returns (id, start, stop) in words, a document's runs in rows of their own. Rows that
     share an id count as one document; null ids and texts have no runs.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = texts.schema["id"].dataType.simpleString()
-    chunks = map_batches(texts, _chunks, f"digest long, id {kind}, start int, n_words int")
-    holders = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    found = map_batches(texts, partial(_passages, min_words=min_words), f"digest long, id {kind}, start int, n_words int")
+    holders = found.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = staged(holders.where("first < last").select("digest", "first"), "shared")
-    repeats = chunks.join(shared, "digest").where("id > first").select("id", "start", "n_words").distinct()
+    repeats = found.join(shared, "digest").where("id > first").select("id", "start", "n_words").distinct()
     in_order = Window.partitionBy("id").orderBy("start", "n_words")
     apart = (F.col("start") > F.max(F.col("start") + F.col("n_words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).cast("int")
     runs = repeats.withColumn("apart", F.coalesce(apart, F.lit(0))).withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     spans = runs.groupBy("id", "run").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("n_words")).alias("stop"))
-    return spans.where(F.col("stop") - F.col("start") >= min_words).select(F.col("id").alias(id_col), "start", "stop")
+    return spans.select(F.col("id").alias(id_col), "start", "stop")
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:

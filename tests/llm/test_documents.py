@@ -133,6 +133,13 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark):
         assert 28 <= cut[i].removed_words <= 60 and texts[i].split("\n")[0][:150] in cut[i].text and cut[i].text.endswith(texts[i][-100:])
 
 
+def test_a_passage_goes_only_if_one_document_holds_it(spark):
+    words = _text(8, 300).split(" ")
+    pieces = [f"{_text(400 + i, 30)} {' '.join(words[i : i + 24])} {_text(800 + i, 30)}" for i in range(0, 280, 8)]
+    frame = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate([*pieces, " ".join(words)])], SCHEMA)
+    assert not [r.doc_id for r in remove_repeats(frame).collect() if r.removed_words]
+
+
 def test_fingerprints_follow_the_next_document(documents):
     texts = [row[1] or "" for row in sorted(_rows(), reverse=True)]
     expected = {row[0]: a[: len(a) - len(a) // 3] + b[: len(a) // 3] for row, a, b in zip(sorted(_rows(), reverse=True), texts, texts[1:] + texts[:1])}
