@@ -38,13 +38,18 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def chunk_starts(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Positions at which chunks begin; every text begins one."""
+    """Positions at which chunks begin; every text begins one, and other texts have no part in where its chunks begin."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
     gear = np.zeros(len(words), np.uint64)
     for j in range(min(GEAR_WORDS, len(words))):
-        gear[j:] += words[: len(words) - j] << np.uint64(j)
-    top = np.full(RADIUS, np.iinfo(np.uint64).max)
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate([top, gear, top]), 2 * RADIUS + 1)
-    cut = (gear < around[:, :RADIUS].min(1)) & (gear <= around[:, RADIUS + 1 :].min(1))
+        gear[j:] += np.where(place[j:] >= j, words[: len(words) - j], np.uint64(0)) << np.uint64(j)
+    top = np.iinfo(np.uint64).max
+    before, after = (np.full(len(words), top, np.uint64) for _ in range(2))
+    for j in range(1, min(RADIUS, len(words) - 1) + 1):
+        inside = place[j:] >= j
+        before[j:] = np.minimum(before[j:], np.where(inside, gear[:-j], top))
+        after[:-j] = np.minimum(after[:-j], np.where(inside, gear[j:], top))
+    cut = (gear < before) & (gear <= after)
     cut[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     starts = np.flatnonzero(cut)
     since = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))

@@ -140,6 +140,13 @@ def test_a_passage_goes_only_if_one_document_holds_it(spark):
     assert not [r.doc_id for r in remove_repeats(frame).collect() if r.removed_words]
 
 
+def test_copies_of_short_texts_go_whole_beside_any_other_text(spark):
+    texts = [_text(900 + i // 2 % 20, 28 + i // 2 % 20) if i % 2 else _text(2000 + i, 40) for i in range(120)]
+    frame = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    cut = {r.doc_id: r.removed_words for r in remove_repeats(frame).collect()}
+    assert cut == {i: len(t.split(" ")) if t in texts[:i] else 0 for i, t in enumerate(texts)}
+
+
 def test_fingerprints_follow_the_next_document(documents):
     texts = [row[1] or "" for row in sorted(_rows(), reverse=True)]
     expected = {row[0]: a[: len(a) - len(a) // 3] + b[: len(a) // 3] for row, a, b in zip(sorted(_rows(), reverse=True), texts, texts[1:] + texts[:1])}
