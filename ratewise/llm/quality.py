@@ -2,8 +2,9 @@
 
 Two bag-of-n-gram models over hashed words and word pairs are compared: one counted
 over documents labelled as good (the target), one over all documents (the raw text).
-A document's log weight is the log ratio of its likelihoods under the two. Adding
-Gumbel noise to the log weights and keeping the k largest draws k documents without
+A document's log weight is the log ratio of its likelihoods under the two. As it grows
+with the text's length, documents are compared by what it would be at one common length.
+Adding Gumbel noise to these weights and keeping the k largest draws k documents without
 replacement in proportion to their weights.
 """
 
@@ -11,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.tables import map_batches, staged
@@ -26,6 +28,8 @@ BUCKETS = 1 << 16
 LABELLED_ROWS = 20_000
 #: Share of the labelled good documents, held out from the fit, that the selection must keep.
 RECALL = 0.999
+#: Share of the held-out keys from which the bar is carried on where none is expected below it.
+TAIL = 0.1
 
 
 def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
@@ -70,24 +74,25 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 def _weigh(batches: Iterator[pa.RecordBatch], ratio: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        weights = np.zeros(batch.num_rows)
+        weights, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
         for grams, text, low, high in _features(batch.column("text")):
             weights[low:high] = np.bincount(text, weights=ratio[grams], minlength=high - low)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weights)], ["id", "log_weight"])
+            sizes[low:high] = np.bincount(text, minlength=high - low)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(weights), pa.array(sizes)], ["id", "log_weight", "n_grams"])
 
 
 def importance_weights(documents: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, log_weight) of every document; ``good`` is a bounded table of target texts (column text)."""
+    """(id, log_weight, n_grams) of every document; ``good`` is a bounded table of target texts (column text)."""
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     ratio = log_ratio(_counts(good.select("text")), _counts(texts.select("text")))
     kind = texts.schema["id"].dataType.simpleString()
-    return map_batches(texts, partial(_weigh, ratio=ratio), f"id {kind}, log_weight double")
+    return map_batches(texts, partial(_weigh, ratio=ratio), f"id {kind}, log_weight double, n_grams long")
 
 
-def gumbel_key(log_weight: str, id_col: str, seed: int = 1):
+def gumbel_key(log_weight: Column, id_col: str, seed: int = 1):
     """Log weight plus Gumbel noise drawn from the id, so that a repeated task draws the same."""
     uniform = (F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND(F.lit((1 << 53) - 1)) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return F.col(log_weight) - F.log(-F.log(uniform))
+    return log_weight - F.log(-F.log(uniform))
 
 
 def select_good(
@@ -97,8 +102,11 @@ def select_good(
 
     ``labels`` has the id column and ``quality`` (1: good). Half of the labelled rows
     used fit the target model; k is the number of documents whose key is no smaller
-    than the keys of a share ``recall`` of the good rows in the other half. Returns
-    (id, log_weight, key) of the k documents.
+    than the keys of a share ``recall`` of the good rows in the other half. If these are
+    too few to show that share, a single odd one would set the bar, so it is carried on
+    from their median and ``TAIL`` quantile as in a normal distribution. Keys hold the
+    log weight at the median length of these rows. Returns (id, log_weight, key) of the
+    k documents.
 
     A null or empty text weighs 1 (log weight 0), like a text that both models find
     equally likely. Rows with a null id share one noise value. Copies of a text differ
@@ -111,11 +119,16 @@ def select_good(
     known = used.where("quality = 1").select("id", part.alias("held_out"))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     good = staged(texts.join(F.broadcast(known), "id"), "good")  # LABELLED_ROWS at most
-    weights = staged(
-        importance_weights(texts, good.where("held_out = 0"), "id").withColumn("key", gumbel_key("log_weight", "id")), "weights"
-    )
-    reached = weights.join(F.broadcast(good.where("held_out = 1").select("id").distinct()), "id", "left_semi")
-    least = reached.agg(F.expr(f"percentile(key, {1 - recall})")).first()[0]
-    if least is None or good.where("held_out = 0").isEmpty():
-        return weights.withColumnRenamed("id", id_col)
-    return weights.where(F.col("key") >= F.lit(least)).withColumnRenamed("id", id_col)
+    weights = staged(importance_weights(texts, good.where("held_out = 0"), "id"), "weights")
+    reached = staged(weights.join(F.broadcast(good.where("held_out = 1").select("id").distinct()), "id", "left_semi"), "held_out")
+    n, length = reached.agg(F.count("*"), F.expr("percentile(n_grams, 0.5)")).first()
+    at_length = F.col("log_weight") * F.lit(float(length or 1)) / F.greatest("n_grams", F.lit(1))
+    key = gumbel_key(at_length, "id").alias("key")
+    drawn = weights.select(F.col("id").alias(id_col), "log_weight", key)
+    if not n or good.where("held_out = 0").isEmpty():
+        return drawn
+    least, tail, middle = reached.select(key).agg(F.expr(f"percentile(key, array({1 - recall}, {TAIL}, 0.5))")).first()[0]
+    if 0 < n * (1 - recall) < 1:
+        normal = NormalDist()
+        least = max(least, middle - (middle - tail) * normal.inv_cdf(1 - recall) / normal.inv_cdf(TAIL))
+    return drawn.where(F.col("key") >= F.lit(least))

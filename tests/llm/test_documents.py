@@ -176,6 +176,16 @@ def test_licences_are_found_in_any_spelling(spark):
     assert {(r.doc_id, r.line, r.licence) for r in found if r.line in (0, 2) and r.doc_id != 0 or r.line == 0} == {(0, 0, "MIT"), (1, 2, "MIT")}
 
 
+def test_a_long_good_document_of_unseen_words_does_not_let_bad_ones_pass(spark):
+    good = [(i, _text(i, 80), "", "", 0, "", "") for i in range(200)]
+    good += [(i, " ".join(f"{w}{i}" for w in _text(i, 4000).split(" ")), "", "", 0, "", "") for i in (200, 201)]
+    bad = [(1000 + i, " ".join([WORDS[i]] * 40 + [WORDS[i + 1].upper() + "!!"] * 40), "", "", 0, "", "") for i in range(100)]
+    frame = spark.createDataFrame(good + bad, SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(202)], "doc_id BIGINT, quality INT")
+    kept = {r.doc_id for r in select_good(frame, labels).collect()}
+    assert len([i for i in kept if i < 200]) >= 196 and len([i for i in kept if i >= 1000]) <= 10
+
+
 def test_full_licence_texts_are_found_however_wrapped(spark):
     third = "Neither the name of Example Ltd nor the names of its contributors"
     texts = {}
