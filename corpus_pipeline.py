@@ -20,9 +20,11 @@ from ratewise.llm.tables import join_narrow, staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that importance resampling rejects."""
-    kept = select_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).select("doc_id").distinct()
-    return join_narrow(docs, kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop the documents that importance resampling rejects; those without an id are told apart by their texts."""
+    rows = docs.withColumn("_row", F.coalesce("doc_id", F.xxhash64(F.lit("text"), "text")))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").withColumnRenamed("doc_id", "_row")
+    kept = select_good(rows, labels, "_row").select("_row").distinct()
+    return join_narrow(rows, kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_good
 from ratewise.llm.bpe import decode_ids, encode_texts, round_trip_digests
 from ratewise.llm.jaccard_join import jaccard_components
 from ratewise.llm.licences import find_licences, full_texts, known_licences
@@ -186,6 +187,15 @@ def test_a_long_good_document_of_unseen_words_does_not_let_bad_ones_pass(spark):
     assert len([i for i in kept if i < 200]) >= 196 and len([i for i in kept if i >= 1000]) <= 10
 
 
+def test_good_documents_without_an_id_stay(spark, scratch_dir):
+    bad = [" ".join([f"{WORDS[i]}!!"] * 80) for i in range(40)]
+    rows = [(i, _text(i, 80), "", "", 0, "", "") for i in range(300)] + [(1000 + i, t, "", "", 0, "", "") for i, t in enumerate(bad)]
+    rows += [(None, t, "", "", 0, "", "") for t in [_text(5000, 80), _text(5001, 80), " ".join(["odd!!"] * 80), None]]
+    spark.createDataFrame([(i, 1) for i in range(300)], "doc_id BIGINT, quality INT").write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = keep_good(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir).where("doc_id is null")
+    assert {r.text for r in kept.collect()} == {_text(5000, 80), _text(5001, 80), None}
+
+
 def test_full_licence_texts_are_found_however_wrapped(spark):
     third = "Neither the name of Example Ltd nor the names of its contributors"
     texts = {}
