@@ -238,6 +238,22 @@ def _open_tiles(meetings: DataFrame, components: DataFrame, arrays: DataFrame, s
     return grouped.where(F.size("members") > 1).select("members", (F.col("x") != F.col("y")).alias("across"))
 
 
+def meeting_components(meetings: DataFrame, links: DataFrame, arrays: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(id, component) after trying all sets that share a key in ``meetings`` and that ``links`` don't connect yet."""
+    components = connected_components(links)
+    for partners in PARTNERS:
+        tiles = _open_tiles(meetings, components, arrays, sizes)
+        proposed = map_batches(tiles, partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean")
+        pairs = staged(proposed.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
+        found = verified_links(pairs.select("a", "b"), arrays, percent)
+        if not found.isEmpty():
+            links = staged(links.union(found), "links")
+            components = connected_components(links)
+        if pairs.where("more").isEmpty():
+            break
+    return components
+
+
 def jaccard_components(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", n_words: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -267,17 +283,6 @@ def jaccard_components(
     arrays = staged(shingle_arrays(join_narrow(texts, meetings.select("id").distinct(), "id", "left_semi"), n_words), "arrays")
     first = meetings.groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b")).where("a <> b")
     links = verified_links(staged(first, "pairs"), arrays, percent)
-    components = connected_components(links)
-    sizes = members.where("id = class_id").select("id", "n").distinct()
-    for partners in PARTNERS:
-        tiles = _open_tiles(meetings, components, arrays, sizes)
-        proposed = map_batches(tiles, partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean")
-        pairs = staged(proposed.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
-        found = verified_links(pairs.select("a", "b"), arrays, percent)
-        if not found.isEmpty():
-            links = staged(links.union(found), "links")
-            components = connected_components(links)
-        if pairs.where("more").isEmpty():
-            break
+    components = meeting_components(meetings, links, arrays, members.where("id = class_id").select("id", "n").distinct(), percent)
     placed = members.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     return placed.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))

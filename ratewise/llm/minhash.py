@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components
-from ratewise.llm.jaccard_join import shingle_arrays, verified_links
+from ratewise.llm.jaccard_join import meeting_components, shingle_arrays, verified_links
 from ratewise.llm.splitters import draw_splitters, range_of
 from ratewise.llm.tables import map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
@@ -71,21 +70,21 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     """(id, component_id) of every document that has a near copy, by whole-number id.
 
     Documents that share a band of their fingerprints are tried against the smallest id
-    with that band and against their neighbour in it; pairs with a Jaccard similarity of
-    at least ``percent`` / 100 over all shingles link.
+    with that band, and then against all others with it that aren't connected to them yet;
+    pairs with a Jaccard similarity of at least ``percent`` / 100 over all shingles link.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     prints = fingerprint_documents(texts, "id")
     width = 4 * BAND_PLACES
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))
-    keys = prints.select("id", F.explode(bands).alias("key"))
+    keys = prints.select("id", F.explode(bands).alias("key")).distinct()
     by_key = Window.partitionBy("key")
-    met = keys.select("id", F.array(F.min("id").over(by_key), F.lag("id").over(by_key.orderBy("id"))).alias("others"))
-    met = met.select("id", F.explode("others").alias("other"))
-    pairs = staged(met.where("other < id").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct(), "pairs")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    arrays = staged(shingle_arrays(texts.join(used, "id", "left_semi"), SHINGLE_WORDS), "arrays")
-    return connected_components(verified_links(pairs, arrays, percent)).toDF(id_col, "component_id")
+    met = keys.select("key", "id", F.min("id").over(by_key).alias("leader"), F.max("id").over(by_key).alias("last"))
+    meetings = staged(met.where("leader < last").select("key", "id", "leader"), "meetings")
+    arrays = staged(shingle_arrays(texts.join(meetings.select("id").distinct(), "id", "left_semi"), SHINGLE_WORDS), "arrays")
+    pairs = staged(meetings.where("leader < id").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    sizes = arrays.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n")).distinct()
+    return meeting_components(meetings, verified_links(pairs, arrays, percent), arrays, sizes, percent).toDF(id_col, "component_id")
 
 
 def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

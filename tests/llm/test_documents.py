@@ -159,6 +159,13 @@ def test_fingerprints_follow_the_next_document(documents):
     assert {near[i] for i in (3, *range(30, 42))} == {3} and near[80] == 20 and 15 not in near
 
 
+def test_near_copies_are_found_among_many_documents_with_the_same_boilerplate(spark):
+    texts = [f"{_text(50, 300)} {_text(3000 + i, 60)}" for i in range(60)]
+    texts += [" ".join(t.split(" ")[:-12]) + f" {_text(4000 + i, 12)}" for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {i: i % 60 for i in range(120)}
+
+
 def test_selection_keeps_good_documents(spark):
     good = [(i, _text(i, 80), "", "", 0, "", "") for i in range(600)]
     bad = [(1000 + i, " ".join([WORDS[i]] * 40 + [WORDS[i + 1].upper() + "!!"] * 40), "", "", 0, "", "") for i in range(100)]
