@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, jaccard_join, licences, main_text, minhash, packing, quality, sharding, substrings, vector_search
+from ratewise.llm import bpe, contamination, jaccard_join, licences, main_text, minhash, packing, quality, sharding, substrings, vector_search
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -79,3 +79,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence texts and notices in all documents."""
     return licences.find_licences(_table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in a benchmark item, by windows of ten words."""
+    found = contamination.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), window=10)
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")
+    n_items = F.size("items").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, (F.col("n_hit") > 0).alias("contaminated"))

@@ -1,13 +1,15 @@
 """Word and shingle hashes of whole Arrow text columns, computed in numpy.
 
-A word is a maximal run of bytes other than blank, tab, line feed, vertical tab,
-form feed and carriage return, with A-Z lower-cased; in UTF-8 these bytes occur in
-no longer character, so byte work is exact. Null texts count as empty.
+Unless another alphabet is given, a word is a maximal run of bytes other than blank,
+tab, line feed, vertical tab, form feed and carriage return, with A-Z lower-cased; in
+UTF-8 these bytes occur in no longer character, so byte work is exact. Null texts count
+as empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,12 @@ import pyarrow as pa
 #: Bytes of text that are hashed at once; a single longer text is still taken whole.
 BLOCK_BYTES = 1 << 17
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+class Alphabet(NamedTuple):
+    """The bytes that end a word, and a random number for every byte; bytes with equal numbers count as equal."""
+
+    ends_word: np.ndarray
+    values: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,13 +42,21 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix(steps + np.uint64(seed * 0x632BE59BD9B4E019 % 2**64)) | np.uint64(1)
 
 
-def _byte_values() -> np.ndarray:
-    values = random_words(256, 1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
+def _alphabet(ends_word: list[int], ignore_case: bool) -> Alphabet:
+    ends, values = np.zeros(256, dtype=bool), random_words(256, 1)
+    ends[ends_word] = True
+    if ignore_case:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    return Alphabet(ends, values)
 
 
-_BYTE = _byte_values()
+_BLANKS = [0x20, *range(0x09, 0x0E)]
+#: Words between white space, A-Z lower-cased.
+PLAIN = _alphabet(_BLANKS, ignore_case=True)
+#: Words between white space as they are.
+EXACT = _alphabet(_BLANKS, ignore_case=False)
+#: Runs of ASCII letters and digits and of all characters beyond ASCII, A-Z lower-cased.
+ALPHANUMERIC = _alphabet([i for i in range(128) if not chr(i).isalnum()], ignore_case=True)
 _PLACE = random_words(4096, 2)
 _STEP = random_words(64, 3)
 
@@ -66,10 +80,10 @@ def blocks(ends: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[i
         low = high
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, ends: np.ndarray, low: int, high: int, alphabet: Alphabet = PLAIN) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of texts ``low`` to ``high``, and where each text's words start and end."""
     part = data[ends[low] : ends[high]]
-    in_word = ~_IS_SPACE[part]
+    in_word = ~alphabet.ends_word[part]
     begins = in_word.copy()
     begins[1:] &= ~in_word[:-1]
     firsts = ends[low:high] - ends[low]
@@ -85,7 +99,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray, low: int, high: int) -> tupl
     place = np.arange(len(letters)) - np.repeat(packed, sizes)
     longest = int(sizes.max())
     factors = _PLACE if longest <= len(_PLACE) else random_words(longest, 2)
-    return mix(np.add.reduceat(_BYTE[letters] * factors[place], packed)), bounds
+    return mix(np.add.reduceat(alphabet.values[letters] * factors[place], packed)), bounds
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
