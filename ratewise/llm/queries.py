@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, contamination, jaccard_join, licences, main_text, minhash, packing, quality, sharding, substrings, vector_search
+from ratewise.llm import bpe, contamination, divergence, jaccard_join, licences, main_text, minhash, packing, quality, sharding, substrings, vector_search
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -87,3 +87,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")
     n_items = F.size("items").cast("long").alias("n_items")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, pair by pair, and by which terms."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"), least_documents=3, top=200)
