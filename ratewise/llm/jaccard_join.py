@@ -12,8 +12,10 @@ at least ``percent`` / 100. The join never compares all pairs:
 4. The pairs left are decided by intersecting their sorted hash arrays.
 
 As components are wanted, sets already connected aren't compared again: the first
-round tries each set against the smallest id it meets, which settles groups of near
-copies at a cost in proportion to their size. Later rounds try the rest of each tile.
+round tries each set against the key holder it meets most often, which settles groups of
+near copies at a cost in proportion to their size. Later rounds try the rest. Similar sets
+share many keys, so keys with the same smallest id make one tile, and a pair is proposed only
+in the tile of the smallest such id that it has in common: once. Refused pairs don't return.
 """
 
 from __future__ import annotations
@@ -32,12 +34,12 @@ from ratewise.llm.words import blocks, mix, shingle_hashes, text_buffers, word_h
 
 #: Ratio between the ends of a size band; near 1.5 the number of keys is smallest.
 BAND_RATIO = 1.5
-#: Sets in a tile; a key that more sets share is split into pairs of blocks.
+#: Sets in a tile; a larger one is split into pairs of blocks.
 TILE_ROWS = 1024
 #: Partners a set may propose in one tile, by round; the last round proposes all.
 PARTNERS = (1, 1 << 30)
-#: Least and most bits of a bitmap.
-BITS = (1024, 8192)
+#: Least and most bits of a bitmap, which has eight or more for each n-gram where it may.
+BITS = (1024, 1 << 18)
 
 
 def _band_tops(largest: int) -> np.ndarray:
@@ -135,8 +137,8 @@ def _keys(batches: Iterator[pa.RecordBatch], n_words: int, percent: int) -> Iter
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
-    """One bit for each hash, in a power of two of bits near the size of the set, within ``BITS``."""
-    width = min(BITS[1], max(BITS[0], 1 << int(len(grams) - 1).bit_length()))
+    """One bit for each hash, in a power of two of bits within ``BITS``."""
+    width = min(BITS[1], max(BITS[0], 1 << int(8 * len(grams) - 1).bit_length()))
     bits = np.zeros(width, dtype=bool)
     bits[(grams & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
@@ -151,47 +153,85 @@ def _arrays(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(low, high - low), hashes, bits], ["id", "hashes", "bits"])
 
 
-def _folded(bits: list[bytes], width: int) -> np.ndarray:
+def _folded(bits: list[np.ndarray], width: int) -> np.ndarray:
     """Bitmaps brought to one width; halving a bitmap by OR gives the one of half as many buckets."""
     rows = np.zeros((len(bits), width // 8), np.uint8)
     for i, raw in enumerate(bits):
-        rows[i] = np.bitwise_or.reduce(np.frombuffer(raw, np.uint8).reshape(-1, width // 8), axis=0)
+        rows[i] = np.bitwise_or.reduce(raw.reshape(-1, width // 8), axis=0)
     return rows.view(np.uint64)
 
 
-def propose_pairs(members: list[dict], across: bool, percent: int, partners: int) -> tuple[list[tuple[int, int]], bool]:
+def _in_common(owner: np.ndarray, key: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` sets share a key, from (owner, key) rows, by products of indicator blocks."""
+    _, key, times = np.unique(key, return_inverse=True, return_counts=True)
+    owner, key = owner[times[key] > 1], key[times[key] > 1]
+    shared = np.zeros((n, n), dtype=bool)
+    if len(key):
+        key = np.unique(key, return_inverse=True)[1]
+        for low in range(0, int(key.max()) + 1, TILE_ROWS):
+            inside = (key >= low) & (key < low + TILE_ROWS)
+            held = np.zeros((n, TILE_ROWS), np.float32)
+            held[owner[inside], key[inside] - low] = 1
+            shared |= held @ held.T > 0
+    return shared
+
+
+def _overlaps(sizes: np.ndarray, bits: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """Upper bounds of the n-grams that the sets of each pair share, at the smaller width of the two bitmaps."""
+    widths = np.array([len(x) * 8 for x in bits])
+    bound = np.zeros(pairs.shape[1], np.int64)
+    narrow = widths[pairs].min(axis=0)
+    for width in np.unique(narrow).tolist():
+        wide = np.flatnonzero(widths >= width)
+        rows = _folded([bits[i] for i in wide], width)
+        chosen = np.flatnonzero(narrow == width)
+        for part in np.array_split(chosen, len(chosen) * width // (1 << 26) + 1):
+            i, j = pairs[:, part]
+            x, y = (rows[np.searchsorted(wide, side)] for side in (i, j))
+            lacking, extra = (np.bitwise_count(u & ~v).sum(1, dtype=np.int64) for u, v in ((x, y), (y, x)))
+            bound[part] = np.minimum(sizes[i] - lacking, sizes[j] - extra)
+    return bound
+
+
+def propose_pairs(members: pa.StructArray, home: int, across: bool, percent: int, partners: int) -> tuple[np.ndarray, bool]:
     """Pairs of a tile's sets in different components whose bitmaps allow a link.
 
-    Each set proposes its ``partners`` most promising ones; the flag tells whether
-    any were left out. With ``across``, only sets of different blocks are compared.
+    A pair whose sets also share a key of a tile with a smaller ``home`` is left to that
+    tile, and pairs tried before are left out. Each set proposes its ``partners`` most
+    promising ones; the flag tells whether any were left out. With ``across``, only sets of
+    different blocks are compared.
     """
-    width = min(len(m["bits"]) for m in members) * 8
-    bits = _folded([m["bits"] for m in members], width)
-    ids, sizes = np.array([m["id"] for m in members]), np.array([m["n"] for m in members])
-    component, block = np.array([m["component"] for m in members]), np.array([m["block"] for m in members])
-    pairs, more = [], False
-    for i in range(1, len(members)):
-        open_ = np.flatnonzero((component[:i] != component[i]) & ((block[:i] != block[i]) | (not across)))
-        if not len(open_):
-            continue
-        lacking = np.bitwise_count(bits[i] & ~bits[open_]).sum(1, dtype=np.int64)
-        extra = np.bitwise_count(bits[open_] & ~bits[i]).sum(1, dtype=np.int64)
-        overlap = np.minimum(sizes[i] - lacking, sizes[open_] - extra)
-        union = sizes[i] + sizes[open_] - overlap
-        fits = np.flatnonzero(100 * overlap >= percent * union)
-        if len(fits) > partners:
-            more = True
-            fits = fits[np.argsort(-overlap[fits] / union[fits], kind="stable")[:partners]]
-        pairs += [(int(ids[i]), int(j)) for j in ids[open_[fits]]]
-    return pairs, more
+    ids, sizes, component, block = (members.field(name).to_numpy() for name in ("id", "n", "component", "block"))
+    n = len(ids)
+    keys, tried = members.field("keys"), members.field("tried")
+    owner = np.repeat(np.arange(n), keys.value_lengths().to_numpy())
+    key, at_home = keys.flatten().field("key").to_numpy(), keys.flatten().field("home").to_numpy()
+    here, before = at_home == home, at_home < home
+    open_ = _in_common(owner[here], key[here], n) & ~_in_common(owner[before], key[before], n)
+    open_ &= component[:, None] != component
+    if across:
+        open_ &= block[:, None] != block
+    order = np.argsort(ids)
+    who, other = np.repeat(np.arange(n), tried.value_lengths().to_numpy()), tried.flatten().to_numpy()
+    place = order[np.minimum(np.searchsorted(ids, other, sorter=order), n - 1)]
+    known = ids[place] == other
+    open_[who[known], place[known]] = open_[place[known], who[known]] = False
+    pairs = np.stack(np.nonzero(np.tril(open_)))
+    overlap = _overlaps(sizes, [np.frombuffer(x.as_buffer(), np.uint8) for x in members.field("bits")], pairs)
+    union = sizes[pairs].sum(axis=0) - overlap
+    fits = 100 * overlap >= percent * union
+    pairs, share = pairs[:, fits], overlap[fits] / union[fits]
+    best = np.lexsort([-share, pairs[0]])
+    pairs = pairs[:, best]
+    rank = np.arange(len(best)) - np.searchsorted(pairs[0], pairs[0])
+    return ids[pairs[:, rank < partners]], bool((rank >= partners).any())
 
 
 def _propose(batches: Iterator[pa.RecordBatch], percent: int, partners: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for members, across in zip(batch.column("members"), batch.column("across").to_pylist()):
-            pairs, more = propose_pairs(members.as_py(), across, percent, partners)
-            a, b = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array([more] * len(a), pa.bool_())], ["a", "b", "more"])
+        for members, home, across in zip(batch.column("members"), batch.column("home").to_pylist(), batch.column("across").to_pylist()):
+            (a, b), more = propose_pairs(members.values, home, across, percent, partners)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array([more] * len(a), pa.bool_())], ["a", "b", "more"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -219,38 +259,50 @@ def verified_links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFra
     return staged(map_batches(both.select("a", "b", "left", "right"), partial(_linked, percent=percent), "a long, b long"), "verified")
 
 
-def _open_tiles(meetings: DataFrame, components: DataFrame, arrays: DataFrame, sizes: DataFrame) -> DataFrame:
+def _open_tiles(meetings: DataFrame, components: DataFrame, tried: DataFrame, arrays: DataFrame, sizes: DataFrame) -> DataFrame:
     """Tiles of sets that share a key but aren't yet connected."""
     rows = meetings.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     by_key = rows.groupBy("key").agg(
-        F.count("*").alias("n_sets"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("n_sets"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("home"),
         F.bit_xor(F.xxhash64("id")).alias("same"), F.sum(F.xxhash64(F.lit(1), "id").cast("decimal(38,0)")).alias("also"),
     )
-    # Keys shared by exactly the same sets make the same tile.
-    tiles = by_key.where("low < high").groupBy("n_sets", "same", "also").agg(F.min("key").alias("key"))
-    tiles = tiles.withColumn("n_blocks", F.ceil(F.col("n_sets") / (TILE_ROWS // 2)).cast("int")).select("key", "n_blocks")
-    placed = rows.join(tiles, "key").withColumn("block", F.pmod(F.xxhash64(F.lit(2), "id"), "n_blocks").cast("int"))
+    # Of the keys shared by exactly the same sets, one is enough.
+    shared = by_key.where("low < high").groupBy("n_sets", "same", "also").agg(F.min(F.struct("key", "home")).alias("first")).select("first.*")
+    held = staged(rows.join(shared, "key"), "open_keys")
+    places = held.select("home", "id").distinct()
+    blocks_ = places.groupBy("home").agg(F.ceil(F.count("*") / (TILE_ROWS // 2)).cast("int").alias("n_blocks"))
+    placed = places.join(blocks_, "home").withColumn("block", F.pmod(F.xxhash64(F.lit(2), "id"), "n_blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    tile = [F.col("key"), F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")]
-    placed = placed.join(arrays.select("id", "bits"), "id").join(sizes, "id")
-    members = F.collect_list(F.struct("id", "n", "component", "block", "bits")).alias("members")  # TILE_ROWS or so
-    grouped = placed.groupBy(*tile).agg(members)
-    return grouped.where(F.size("members") > 1).select("members", (F.col("x") != F.col("y")).alias("across"))
+    # A set has no more keys than n-grams, and no more tried partners than keys and tiles.
+    known = held.groupBy("id", "component").agg(F.collect_list(F.struct("home", "key")).alias("keys"))
+    known = known.join(tried.groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("tried")), "id", "left")
+    known = known.withColumn("tried", F.coalesce("tried", F.array().cast("array<long>"))).join(arrays.select("id", "bits"), "id").join(sizes, "id")
+    members = F.collect_list(F.struct("id", "n", "component", "block", "bits", "keys", "tried")).alias("members")  # TILE_ROWS or so
+    grouped = placed.join(known, "id").groupBy("home", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")).agg(members)
+    return grouped.where(F.size("members") > 1).select("members", "home", (F.col("x") != F.col("y")).alias("across"))
+
 
+def meeting_components(meetings: DataFrame, arrays: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """(id, component) after trying all sets that share a key.
 
-def meeting_components(meetings: DataFrame, links: DataFrame, arrays: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """(id, component) after trying all sets that share a key in ``meetings`` and that ``links`` don't connect yet."""
+    ``meetings`` has (key, id, leader) for each key of each set, the leader being the key's
+    smallest id.
+    """
+    often = meetings.where("leader < id").groupBy("id", "leader").agg(F.count("*").alias("times"))
+    first = often.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("times", (-F.col("leader")).alias("b"))).alias("most"))
+    tried = staged(first.select("a", (-F.col("most.b")).alias("b")), "pairs")
+    links = verified_links(tried, arrays, percent)
     components = connected_components(links)
     for partners in PARTNERS:
-        tiles = _open_tiles(meetings, components, arrays, sizes)
-        proposed = map_batches(tiles, partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean")
-        pairs = staged(proposed.groupBy("a", "b").agg(F.max("more").alias("more")), "pairs")
+        tiles = _open_tiles(meetings, components, tried, arrays, sizes)
+        pairs = staged(map_batches(tiles, partial(_propose, percent=percent, partners=partners), "a long, b long, more boolean"), "pairs")
         found = verified_links(pairs.select("a", "b"), arrays, percent)
         if not found.isEmpty():
             links = staged(links.union(found), "links")
             components = connected_components(links)
         if pairs.where("more").isEmpty():
             break
+        tried = tried.union(pairs.select("a", "b"))
     return components
 
 
@@ -270,7 +322,7 @@ def jaccard_components(
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     profiles = staged(map_batches(texts, partial(_profile, n_words=n_words), "id long, n long, d1 long, d2 long"), "sets")
     known = profiles.where("n > 0 and id is not null")
-    classes = known.groupBy("n", "d1", "d2").agg(F.min("id").alias("class_id"))
+    classes = staged(known.groupBy("n", "d1", "d2").agg(F.min("id").alias("class_id")), "first_of_class")  # written, so that Spark can split a large class
     members = staged(
         profiles.join(classes, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("class_id", "id").alias("class_id")), "classes"
     )
@@ -281,8 +333,6 @@ def jaccard_components(
     met = keys.select("key", "id", F.min("id").over(by_key).alias("leader"), F.max("id").over(by_key).alias("last"))
     meetings = staged(met.where("leader < last").select("key", "id", "leader"), "meetings")
     arrays = staged(shingle_arrays(join_narrow(texts, meetings.select("id").distinct(), "id", "left_semi"), n_words), "arrays")
-    first = meetings.groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b")).where("a <> b")
-    links = verified_links(staged(first, "pairs"), arrays, percent)
-    components = meeting_components(meetings, links, arrays, members.where("id = class_id").select("id", "n").distinct(), percent)
+    components = meeting_components(meetings, arrays, members.where("id = class_id").select("id", "n").distinct(), percent)
     placed = members.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     return placed.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.jaccard_join import meeting_components, shingle_arrays, verified_links
+from ratewise.llm.jaccard_join import meeting_components, shingle_arrays
 from ratewise.llm.splitters import draw_splitters, range_of
 from ratewise.llm.tables import map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
@@ -69,8 +69,8 @@ def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id", text_col
 def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, component_id) of every document that has a near copy, by whole-number id.
 
-    Documents that share a band of their fingerprints are tried against the smallest id
-    with that band, and then against all others with it that aren't connected to them yet;
+    Documents that share a band of their fingerprints are tried against the first document
+    of most of their bands, and then against all others that aren't connected to them yet;
     pairs with a Jaccard similarity of at least ``percent`` / 100 over all shingles link.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -82,9 +82,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     met = keys.select("key", "id", F.min("id").over(by_key).alias("leader"), F.max("id").over(by_key).alias("last"))
     meetings = staged(met.where("leader < last").select("key", "id", "leader"), "meetings")
     arrays = staged(shingle_arrays(texts.join(meetings.select("id").distinct(), "id", "left_semi"), SHINGLE_WORDS), "arrays")
-    pairs = staged(meetings.where("leader < id").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
     sizes = arrays.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n")).distinct()
-    return meeting_components(meetings, verified_links(pairs, arrays, percent), arrays, sizes, percent).toDF(id_col, "component_id")
+    return meeting_components(meetings, arrays, sizes, percent).toDF(id_col, "component_id")
 
 
 def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

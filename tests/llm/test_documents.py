@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_good
+from ratewise.llm import jaccard_join
 from ratewise.llm.bpe import decode_ids, encode_texts, round_trip_digests
 from ratewise.llm.jaccard_join import jaccard_components
 from ratewise.llm.licences import find_licences, full_texts, known_licences
@@ -236,3 +237,17 @@ def test_null_and_repeated_ids_do_not_crash(spark, tokenizer):
     frame = spark.createDataFrame(rows, SCHEMA)
     assert [f.count() for f in (jaccard_components(frame), pack_documents(frame, tokenizer), shard_records(frame), remove_repeats(frame))] == [6] * 4
     assert edited_fingerprints(frame).count() == 4
+
+
+def test_no_pair_is_tried_twice(spark, monkeypatch):
+    tried, verify = [], jaccard_join.verified_links
+
+    def recording(pairs, arrays, percent):
+        tried.extend(tuple(sorted(r)) for r in pairs.select("a", "b").collect())
+        return verify(pairs, arrays, percent)
+
+    monkeypatch.setattr(jaccard_join, "verified_links", recording)
+    texts = [_edit(_text(i % 3, 150), every, i) for i, every in enumerate([6, 9, 12, 15, 18, 25, 30, 40] * 9)]
+    frame = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate(texts)], SCHEMA)
+    jaccard_components(frame, n_words=1, percent=80).count()
+    assert len(tried) > len(texts) and len(tried) == len(set(tried))
