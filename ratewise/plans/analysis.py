@@ -23,6 +23,7 @@ from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
 from ratewise.plans import bias_model as bm
 from ratewise.plans import tuning
+from ratewise.plans import latent_factors as lf
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
 from ratewise.plans.joint_model import joint_predictions
 from ratewise.plans.stages import SPLIT_COLUMNS, SPLIT_SCHEMA, Stages
@@ -603,6 +604,36 @@ def joint_model_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FU
     return ladder.unionByName(joint).withColumn("meets_target", F.col("rmse") < F.lit(tuning.TARGET_RMSE))
 
 
+def fit_latent_factors(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA, rank: int = 10, reg: float = 10.0) -> DataFrame:
+    """Taste vectors of train users and items, fitted to the full model's residuals and written as a table.
+
+    Also writes what they are worth, see ``latent_factor_rmse``.
+    """
+    factors = _latent_factors(spark, data_dir, lam, rank, reg)
+    latent_factor_rmse(spark, data_dir, lam, rank, reg)
+    return factors
+
+
+def _latent_factors(spark: SparkSession, data_dir: str, lam: float, rank: int, reg: float) -> DataFrame:
+    m = models(spark, data_dir)
+    return m.st.store.materialize(f"latent_factors/{lam}-{rank}-{reg}", lambda: lf.fit_latent_factors(m.train_residuals(lam), rank, reg))
+
+
+def latent_factor_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA, rank: int = 10, reg: float = 10.0) -> DataFrame:
+    """Validation RMSE of the full model with and without taste vectors: model, lam, rmse, meets_target."""
+    m = models(spark, data_dir)
+
+    def build() -> DataFrame:
+        scored = lf.add_taste(m.scored(lam), _latent_factors(spark, data_dir, lam, rank, reg))
+        predictions = {"full": F.col("prediction"), "full_and_taste": F.col("prediction") + F.col("taste")}
+        errors = {name: F.col("rating") - p for name, p in predictions.items()}
+        found = scored.agg(*[F.sqrt(F.avg(e * e)).alias(name) for name, e in errors.items()])
+        rows = found.select(F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("rmse")) for name in errors])).alias("row"))
+        return rows.select("row.model", F.lit(float(lam)).alias("lam"), "row.rmse", (F.col("row.rmse") < F.lit(tuning.TARGET_RMSE)).alias("meets_target"))
+
+    return m.st.store.materialize(f"latent_factor_rmse/{lam}-{rank}-{reg}", build)
+
+
 # Whole runs ------------------------------------------------------------------------------
 
 
