@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc, lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, split, stats, time_split
+from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, similarity, split, stats, time_split
 from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
@@ -614,6 +614,12 @@ def fit_latent_factors(spark: SparkSession, data_dir: str, lam: float = DEFAULT_
     return factors
 
 
+def similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each train item, the ``k`` items that the same users rated most alike, written as a table."""
+    st = stages(spark, data_dir)
+    return st.store.materialize(f"similar_items/{k}", lambda: similarity.similar_items(st.train, k))
+
+
 def _latent_factors(spark: SparkSession, data_dir: str, lam: float, rank: int, reg: float) -> DataFrame:
     m = models(spark, data_dir)
     return m.st.store.materialize(f"latent_factors/{lam}-{rank}-{reg}", lambda: lf.fit_latent_factors(m.train_residuals(lam), rank, reg))
