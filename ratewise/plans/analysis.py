@@ -26,6 +26,7 @@ from ratewise.plans import tuning
 from ratewise.plans import latent_factors as lf
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
 from ratewise.plans.joint_model import joint_predictions
+from ratewise.plans.joint_sweep import joint_curve
 from ratewise.plans.stages import SPLIT_COLUMNS, SPLIT_SCHEMA, Stages
 from ratewise.plans.store import TableStore
 from ratewise.session import checkpoint_dir
@@ -614,6 +615,14 @@ def fit_latent_factors(spark: SparkSession, data_dir: str, lam: float = DEFAULT_
     return factors
 
 
+def joint_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of the item and user model at every penalty, fitted jointly and in sequence."""
+    m = models(spark, data_dir)
+    joint = m.st.store.materialize("joint_curve", lambda: joint_curve(m.st.train, m.st.validation, lambda_grid()))
+    ladder = tuning.curve(m.curves, "item_user").withColumnRenamed("rmse", "rmse_ladder")
+    return joint.withColumnRenamed("rmse", "rmse_joint").join(ladder, "lam", "left").select("lam", "rmse_joint", "rmse_ladder")
+
+
 def similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each train item, the ``k`` items that the same users rated most alike, written as a table."""
     st = stages(spark, data_dir)
