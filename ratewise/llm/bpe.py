@@ -22,11 +22,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ratewise.llm.tables import map_batches
 
 #: The split pattern of byte-level BPE: contractions, words, numbers, signs, blanks.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Scripts to which Unicode still adds letters. ``regex`` may know other ones than the tokenizers library.
+GROWING = regex.compile(r"[\u0530-\U0010FFFF]")
 #: Encoded pieces that a task remembers, and the longest piece it does so for.
 KNOWN_PIECES, KNOWN_LENGTH = 400_000, 24
 NEVER = 1 << 62
@@ -74,8 +77,15 @@ class Encoder(dict):
         self.automaton.make_automaton()
         self.shorter = {i: self._longest_prefix(t[:-1]) for t, i in vocabulary.ids.items()}
         self.cut = regex.compile(PATTERN)
+        self.library = ByteLevel(add_prefix_space=False)
         self.split = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
 
+    def pieces(self, text: str) -> list[str]:
+        """Cut a text as the pattern prescribes, with the letters that the tokenizers library knows."""
+        if not GROWING.search(text):
+            return self.cut.findall(text)
+        return [text[start:stop] for _, (start, stop) in self.library.pre_tokenize_str(text)]
+
     def _longest_prefix(self, token: bytes) -> int | None:
         while token and token not in self.vocabulary.ids:
             token = token[:-1]
@@ -155,7 +165,7 @@ class Encoder(dict):
             if i % 2:
                 packed.append(self.vocabulary.special[part].to_bytes(4, "little"))
             else:
-                packed.extend(map(self.__getitem__, self.cut.findall(part)))
+                packed.extend(map(self.__getitem__, self.pieces(part)))
         return b"".join(packed)
 
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_good
 from ratewise.llm import jaccard_join
-from ratewise.llm.bpe import decode_ids, encode_texts, round_trip_digests
+from ratewise.llm.bpe import decode_ids, encode_texts, load, round_trip_digests
 from ratewise.llm.jaccard_join import jaccard_components
 from ratewise.llm.licences import find_licences, full_texts, known_licences
 from ratewise.llm.minhash import edited_fingerprints, near_duplicates
@@ -90,6 +90,15 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(documents, toke
         assert r.ids_sha256 == hashlib.sha256(np.array(ids[r.doc_id], "<u4").tobytes()).hexdigest()
 
 
+def test_every_character_is_encoded_as_by_the_library(tokenizer):
+    library, encoder = Tokenizer.from_file(tokenizer), load(tokenizer)[0]
+    library.no_truncation()
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    for low in range(0, len(characters), 1 << 14):
+        text = " ".join(f"{c}'s a{c}1{c}" for c in characters[low : low + (1 << 14)])
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(documents, tokenizer):
     packed = pack_documents(documents, tokenizer, capacity=256, with_ids=True)
     rows = packed.collect()
