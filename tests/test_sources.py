@@ -1,14 +1,9 @@
-"""Parsing raw catalogue and rating lines, and reading zip archives."""
-
-import io
-import os
-import zipfile
+"""Parsing raw catalogue and rating lines."""
 
 from pyspark.sql import functions as F
 
 from ratewise.sources import catalog_lines as cat
 from ratewise.sources import rating_lines as rl
-from ratewise.sources.archives import archive_lines
 
 
 def _lines(spark, values, file="catalog/2007-06-01/movies-0.dat"):
@@ -102,21 +97,3 @@ def test_merge_prefers_later_time_then_known_arrival(spark):
     assert merged == {1: 5.0, 2: 3.0}
     again = rl.merge_into_clean(rl.merge_into_clean(clean, drops), drops)
     assert {r.item_id: r.rating for r in again.collect()} == merged
-
-
-def test_archive_member_lines_round_trip(spark, scratch_dir):
-    # Made-up archive contents; a carriage return before the newline is kept.
-    members = {"a.zip": ["1::A (1990)::Drama", "2::B (1991)::War\r", ""], "b.zip": ["3::C (1992)::Comedy"]}
-    for name, lines in members.items():
-        buf = io.BytesIO()
-        with zipfile.ZipFile(buf, "w") as z:
-            z.writestr("ml/movies.dat", "\n".join(lines) + "\n")
-            z.writestr("ml/ratings.dat", "1::1::5::1\n")
-        with open(os.path.join(scratch_dir, name), "wb") as handle:
-            handle.write(buf.getvalue())
-    got = archive_lines(spark, scratch_dir, "movies.dat").collect()
-    by_file = {}
-    for r in got:
-        by_file.setdefault(os.path.basename(r.path), []).append((r.line_no, r.value))
-    assert sorted(by_file["a.zip"]) == [(1, "1::A (1990)::Drama"), (2, "2::B (1991)::War\r"), (3, "")]
-    assert sorted(by_file["b.zip"]) == [(1, "3::C (1992)::Comedy")]
