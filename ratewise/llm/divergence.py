@@ -14,7 +14,6 @@ each source has at each frequency.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
