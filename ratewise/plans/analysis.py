@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc, lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, similarity, split, stats, time_split
+from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, retitled, similarity, split, stats, time_split
 from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
@@ -140,6 +140,11 @@ def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages(spark, data_dir).catalog
 
 
+def match_retyped_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue items that look like an earlier item listed again under another id with a retyped title."""
+    return retitled.match_retyped_titles(stages(spark, data_dir).catalog)
+
+
 def split_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.split_title_year(cat.parse_catalog_lines(read_film_lines(spark, data_dir)))
 
