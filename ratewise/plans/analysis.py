@@ -22,7 +22,7 @@ from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
 from ratewise.plans import bias_model as bm
-from ratewise.plans import tuning
+from ratewise.plans import model_update, tuning
 from ratewise.plans import latent_factors as lf
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
 from ratewise.plans.joint_model import joint_predictions
@@ -149,16 +149,25 @@ def split_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.split_title_year(cat.parse_catalog_lines(read_film_lines(spark, data_dir)))
 
 
+def _rating_drops(spark: SparkSession, data_dir: str) -> tuple[TableStore, DataFrame]:
+    """The store of all three inputs, so that a later drop makes new tables, and the drops' valid lines.
+
+    Each line is checked once; valid and quarantined ones are the two parts of one written table.
+    """
+    known = stages(spark, data_dir).catalog.select("item_id")
+    drops = TableStore.for_inputs(spark, input_paths(data_dir, [RATINGS, FILM_LINES, RATING_LINES]))
+    checked = drops.materialize(
+        "checked_rating_lines",
+        lambda: rl.check_rating_lines(read_rating_lines(spark, data_dir), known).withColumn("valid", F.col("reason").isNull()),
+        partition_by=["valid"],
+    )
+    return drops, rl.parse_rating_lines(checked)[0]
+
+
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating log drops merged into the clean ratings; the merged table is a new version."""
-    st = stages(spark, data_dir)
-    lines = read_rating_lines(spark, data_dir)
-    valid, quarantine = rl.parse_rating_lines(lines, st.catalog.select("item_id"))
-    # Kept by all three inputs, so that a later drop makes a new version.
-    drops = TableStore.for_inputs(spark, input_paths(data_dir, [RATINGS, FILM_LINES, RATING_LINES]))
-    drops.materialize("rating_lines_quarantine", lambda: quarantine)
-    merged = rl.merge_into_clean(st.clean_ratings, valid)
-    return drops.materialize("clean_ratings_with_drops", lambda: merged)
+    drops, valid = _rating_drops(spark, data_dir)
+    return drops.materialize("clean_ratings_with_drops", lambda: rl.merge_into_clean(stages(spark, data_dir).clean_ratings, valid))
 
 
 def attach_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,10 +467,39 @@ def score_ratings(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_
 def score_new_ratings(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
     """Later rating drops scored with the model fitted on train; unseen users and items count with an effect of 0."""
     m = models(spark, data_dir)
-    valid, _ = rl.parse_rating_lines(read_rating_lines(spark, data_dir), m.st.catalog.select("item_id"))
+    _, valid = _rating_drops(spark, data_dir)
     return bm.predict_any(current_ratings(valid), m.fit([lam]), m.st.catalog)
 
 
+def update_model(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA) -> DataFrame:
+    """The full model's effects after the later rating drops, without a refit: effect, key, value.
+
+    Ratings of validation pairs stay out. The sums behind the model, mu and the effects are
+    written as tables by the inputs' state, so taking in the same files again changes nothing.
+    """
+    st = stages(spark, data_dir)
+    drops, valid = _rating_drops(spark, data_dir)
+    store = TableStore(spark, f"{drops.root}/updated_model/p={st.p},seed={st.seed},lam={lam}")
+
+    def build() -> DataFrame:
+        rows = st.train.select("user_id", "item_id", "rating")
+        if not st.store.exists(f"model_sums/lam={lam}/users"):
+            model_update.fit_sums(rows, lam, lambda df, name: st.store.materialize(f"model_sums/lam={lam}/{name}", lambda: df))
+        sums = model_update.ModelSums(*[st.store.read(f"model_sums/lam={lam}/{side}") for side in ("items", "users")])
+        pair = ["user_id", "item_id"]
+        met = valid.select(*pair).distinct()
+        after = parse_rating_lines(spark, data_dir).join(met, pair, "left_semi").join(st.validation.select(*pair), pair, "left_anti")
+        changes = store.materialize("changes", lambda: model_update.rating_changes(rows.join(met, pair, "left_semi"), after))
+        updated = model_update.update_sums(sums, rows, changes, lam, lambda df, name: store.materialize(name, lambda: df))
+        mu, tables = model_update.model_effects(updated, st.catalog, lam)
+        effects = spark.range(1).select(F.lit("mu").alias("effect"), F.lit(None).cast("string").alias("key"), F.lit(mu).cast("double").alias("value"))
+        for name, table in tables.items():
+            effects = effects.unionByName(table.select(F.lit(name).alias("effect"), "key", "value"))
+        return effects
+
+    return store.materialize("effects", build)
+
+
 def _item_positions(m: Models, lam: float) -> DataFrame:
     """Train items in the order in which the full model recommends them, written as a table."""
     store = m.st.store

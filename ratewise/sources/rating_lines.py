@@ -40,24 +40,29 @@ def split_rating_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("_parsed", F.coalesce(ok, F.lit(False)))
 
 
-def parse_rating_lines(lines: DataFrame, known_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantine) for raw rating lines.
+def check_rating_lines(lines: DataFrame, known_items: DataFrame) -> DataFrame:
+    """Every line with its typed fields, received_at (null) and reason.
 
-    valid: user_id, item_id, rating, epoch_s, received_at (null), exact repeats
-    collapsed. quarantine: file, line_no, value, reason (unparsable,
-    bad_rating, bad_time or unknown_item).
+    The reason is null for a valid line, else unparsable, bad_rating, bad_time or
+    unknown_item. No aggregate follows the join, so Spark can split a hot item's rows.
     """
-    typed = split_rating_lines(lines)
-    parsed = typed.where(F.col("_parsed")).withColumn("received_at", F.lit(None).cast("timestamp"))
-    checked = parsed.withColumn("reason", row_reason(check_arrival=False))
-    sound, known = checked.where(F.col("reason").isNull()), known_items.select("item_id")
-    # Repeats go before the join, so that no aggregate keeps Spark from splitting a hot item's rows.
-    valid = sound.select(*CLEAN_COLUMNS).distinct().join(known, "item_id", "left_semi").select(*CLEAN_COLUMNS)
-    unknown = sound.join(known, "item_id", "left_anti").withColumn("reason", F.lit("unknown_item"))
-    rejected = typed.where(~F.col("_parsed")).select("file", "line_no", "value", F.lit("unparsable").alias("reason"))
-    columns = ["file", "line_no", "value", "reason"]
-    quarantine = rejected.unionByName(checked.where(F.col("reason").isNotNull()).select(columns)).unionByName(unknown.select(columns))
-    return valid, quarantine
+    typed = split_rating_lines(lines).withColumn("received_at", F.lit(None).cast("timestamp"))
+    known = known_items.select("item_id", F.lit(True).alias("_known"))
+    reason = (
+        F.when(~F.col("_parsed"), F.lit("unparsable"))
+        .otherwise(F.coalesce(row_reason(check_arrival=False), F.when(F.col("_known").isNull(), F.lit("unknown_item"))))
+    )
+    return typed.join(known, "item_id", "left").select("file", "line_no", "value", *CLEAN_COLUMNS, reason.alias("reason"))
+
+
+def parse_rating_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, quarantine) of checked lines.
+
+    valid: user_id, item_id, rating, epoch_s, received_at, exact repeats collapsed.
+    quarantine: file, line_no, value, reason.
+    """
+    valid = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).distinct()
+    return valid, checked.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
 
 
 def merge_into_clean(clean: DataFrame, valid_lines: DataFrame) -> DataFrame:

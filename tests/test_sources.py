@@ -79,7 +79,7 @@ def test_rating_lines_parse_and_quarantine(spark):
         "7::1::4::1225000000",
     ], file="logs/2008-09/ratings-0.dat")
     known = spark.createDataFrame([(1,)], "item_id bigint")
-    valid, quarantine = rl.parse_rating_lines(lines, known)
+    valid, quarantine = rl.parse_rating_lines(rl.check_rating_lines(lines, known))
     assert sorted((r.user_id, r.rating) for r in valid.collect()) == [(7, 4.0), (8, 3.5), (9, 4.0)]
     reasons = {r.line_no: r.reason for r in quarantine.collect()}
     assert reasons == {4: "unparsable", 5: "unparsable", 6: "unparsable", 7: "unparsable", 8: "unparsable",
