@@ -63,6 +63,12 @@ def current_ratings(valid: DataFrame, null_arrival_last: bool = False) -> DataFr
     )
 
 
+def checked_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sound, bad): rows that are valid in themselves, whatever the catalogue lists, and the others with their reason."""
+    checked = ratings.select(*CLEAN_COLUMNS, row_reason().alias("reason"))
+    return checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS), checked.where(F.col("reason").isNotNull())
+
+
 def clean_ratings(ratings: DataFrame, known_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one current valid rating per pair, and every invalid row with its reason.
 
@@ -70,12 +76,11 @@ def clean_ratings(ratings: DataFrame, known_items: DataFrame) -> tuple[DataFrame
     the pair, the result is the same, but rows of a hot item are first spread by user, and
     Spark can split the join by item, since no aggregate follows it.
     """
-    checked = ratings.select(*CLEAN_COLUMNS, row_reason().alias("reason"))
-    sound = checked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    sound, bad = checked_ratings(ratings)
     known = known_items.select("item_id")
     clean = current_ratings(sound).join(known, "item_id", "left_semi").select(*CLEAN_COLUMNS)
     unknown = sound.join(known, "item_id", "left_anti").select(*CLEAN_COLUMNS, F.lit("unknown_item").alias("reason"))
-    return clean, checked.where(F.col("reason").isNotNull()).unionByName(unknown)
+    return clean, bad.unionByName(unknown)
 
 
 def cleaning_counts(n_read: int, n_quarantined: int, n_kept: int) -> dict[str, int]:

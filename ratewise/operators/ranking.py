@@ -101,3 +101,18 @@ def most_active_users(users: DataFrame, k: int = 10) -> DataFrame:
 def busiest_release_years(per_year: DataFrame, k: int = 10) -> DataFrame:
     """Release years whose count of rated items is at least the k-th largest."""
     return top_n_with_ties(per_year, k, "n").select("release_year", "n")
+
+
+def trending_items(totals: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` listed items whose number of ratings rose most over the month before.
+
+    ``totals`` holds month (its first day), item_id and n. Ties go to the lower item_id; items
+    whose number did not rise are left out. Spark keeps k rows a month in each task before it
+    gathers a month.
+    """
+    months = totals.select("month", "item_id", "n", F.lit(0).alias("n_before"))
+    following = totals.select(F.add_months("month", 1).alias("month"), "item_id", F.lit(0).alias("n"), F.col("n").alias("n_before"))
+    counts = months.unionByName(following).groupBy("month", "item_id").agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
+    risen = counts.where("n > n_before").join(catalog.select("item_id", "title"), "item_id")
+    place = F.row_number().over(Window.partitionBy("month").orderBy(F.desc(F.col("n") - F.col("n_before")), "item_id"))
+    return risen.withColumn("position", place).where(F.col("position") <= k).select("month", "position", "item_id", "title", "n", "n_before")

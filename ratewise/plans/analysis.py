@@ -33,6 +33,7 @@ from ratewise.session import checkpoint_dir
 from ratewise.sources import catalog_lines as cat
 from ratewise.sources import rating_lines as rl
 from ratewise.sources.tables import FILM_LINES, RATING_LINES, RATINGS, input_paths, read_film_lines, read_rating_lines, table_path
+from ratewise.streaming import ingest
 
 DEFAULT_FULL_LAMBDA = 1.75
 
@@ -769,27 +770,41 @@ def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{checkpoint_dir(spark)}/ratewise/streams/{source}/{name}"
 
 
+def _rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
+
+
 def rating_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log ingested as a stream into the clean ratings table.
 
     The stream's checkpoint and change tables are kept by the log's path, so a
     rerun resumes from the last committed micro-batch, also after the log has grown.
     """
-    from ratewise.streaming import ingest
-
-    st = stages(spark, data_dir)
+    known = stages(spark, data_dir).catalog.select("item_id")
     root = _stream_root(spark, data_dir, "ingest")
-    source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
-    ingest.ingest_ratings(spark, source, st.catalog.select("item_id"), root)
-    return ingest.read_ingested(spark, root)
+    ingest.ingest_ratings(spark, _rating_stream(spark, data_dir), known, root)
+    return ingest.read_ingested(spark, root, known)
 
 
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-item count and mean rating, kept from the rating stream."""
-    from ratewise.streaming import ingest
-
-    st = stages(spark, data_dir)
+    known = stages(spark, data_dir).catalog.select("item_id")
     root = _stream_root(spark, data_dir, "item_stats")
-    source = ingest.rating_stream(spark, ingest.as_glob(table_path(data_dir, RATINGS)))
-    ingest.stream_item_stats(spark, source, st.catalog.select("item_id"), root)
-    return ingest.read_item_stats(spark, root)
+    ingest.stream_totals(spark, _rating_stream(spark, data_dir), known, root)
+    return ingest.read_item_stats(spark, root, known)
+
+
+def trending_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each month, the ``k`` items whose number of ratings rose most over the month before.
+
+    Kept from the rating stream: the lists are written anew after every batch, late and
+    changed ratings included. The result also follows a changed catalogue.
+    """
+    catalog = stages(spark, data_dir).catalog
+    root = _stream_root(spark, data_dir, f"trending-{k}")
+
+    def follow(totals: DataFrame) -> DataFrame:
+        return ranking.trending_items(totals, catalog, k)
+
+    ingest.stream_totals(spark, _rating_stream(spark, data_dir), catalog, root, by_month=True, follow=follow)
+    return follow(ingest.read_totals(spark, root, by_month=True))

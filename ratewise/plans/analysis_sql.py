@@ -486,6 +486,18 @@ SELECT item_id, CAST(count(*) AS BIGINT) AS n, avg(rating) AS avg_rating FROM cl
 
 RATING_STREAM_INGEST_SQL = CLEAN_RATINGS_SQL
 
+TRENDING_ITEMS_SQL = STAGES_SQL + """
+, monthly AS (
+  SELECT CAST(date_trunc('month', to_timestamp(epoch_s)) AS DATE) AS month, item_id, count(*) AS n FROM clean GROUP BY 1, 2
+), risen AS (
+  SELECT m.month, m.item_id, m.n, coalesce(b.n, 0) AS n_before
+  FROM monthly m LEFT JOIN monthly b ON b.item_id = m.item_id AND b.month = m.month - INTERVAL 1 MONTH
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY n - n_before DESC, item_id) AS position FROM risen WHERE n > n_before
+)
+SELECT month, CAST(position AS INTEGER) AS position, item_id, title, n, n_before
+FROM placed JOIN catalog USING (item_id) WHERE position <= 10"""
+
 ANALYSIS_ENTRY_SQL = MODEL_LEADERBOARD_SQL
 
 # Train rows with the residual of the full model at lambda 1.75 (null where a genre effect is missing).

@@ -9,9 +9,12 @@ pairs there are. Tables are named by batch id and written once, so a batch repla
 a restart changes nothing. Every ``BATCHES_PER_MERGE`` batches are merged into one table,
 which keeps the number of tables to read small.
 
-``stream_item_stats`` also keeps a running count and sum of ratings per item: it compares
-a batch's winners with the table as it was before the batch, so that a re-rating replaces
-the pair's earlier rating, and writes the item totals as a new version per batch.
+Rows of items that the catalogue doesn't list are kept like others and left out when the
+table is read, so they count as soon as a later catalogue lists their item.
+
+``stream_totals`` also keeps running counts and sums of ratings, per item or per month and
+item: it compares a batch's winners with the table as it was before the batch, so that a
+re-rating replaces the pair's earlier rating, and writes the totals as a new version per batch.
 """
 
 from __future__ import annotations
@@ -21,12 +24,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.cleaning import CLEAN_COLUMNS, clean_ratings, current_ratings
+from ratewise.functions.columns import epoch_to_utc
+from ratewise.operators.cleaning import CLEAN_COLUMNS, checked_ratings, current_ratings
 from ratewise.plans.store import TableStore
 
 RATINGS_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, epoch_s BIGINT, received_at TIMESTAMP"
-TOTALS_SCHEMA = "item_id BIGINT, n BIGINT, total DOUBLE"
 PAIR = ["user_id", "item_id"]
+UNKNOWN = "unknown_item"
 
 #: Files of the log in a micro-batch, so that a long log is not read as one batch.
 FILES_PER_BATCH = 1000
@@ -58,9 +62,10 @@ def _winners(store: TableStore, end: int) -> DataFrame:
 
 def _save_batch(store: TableStore, batch: DataFrame, batch_id: int, known_items: DataFrame) -> DataFrame:
     """Write the batch's winners and quarantined rows once, and merge winners when enough batches are there."""
-    clean, quarantine = clean_ratings(batch, known_items)
-    store.write_version(quarantine, "quarantine", batch_id)
-    winners = store.write_version(clean, "winners", batch_id)
+    sound, bad = checked_ratings(batch)
+    unknown = sound.join(known_items.select("item_id"), "item_id", "left_anti").select(*CLEAN_COLUMNS, F.lit(UNKNOWN).alias("reason"))
+    store.write_version(bad.unionByName(unknown), "quarantine", batch_id)
+    winners = store.write_version(current_ratings(sound), "winners", batch_id)
     merged, rest = divmod(batch_id + 1, BATCHES_PER_MERGE)
     if rest == 0:
         paths = [store.finished_path(f"winners/v={b}") for b in range(batch_id + 1 - BATCHES_PER_MERGE, batch_id + 1)]
@@ -89,60 +94,84 @@ def ingest_ratings(spark: SparkSession, source: DataFrame, known_items: DataFram
     _run(source, save, root)
 
 
-def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The clean ratings table: the winner of every pair across batches."""
+def read_ingested(spark: SparkSession, root: str, known_items: DataFrame) -> DataFrame:
+    """The clean ratings table: the winner of every pair across batches, for items that the catalogue lists."""
     store = TableStore(spark, root)
     latest = store.latest_version("winners")
-    return current_ratings(_winners(store, 0 if latest is None else latest + 1))
+    current = current_ratings(_winners(store, 0 if latest is None else latest + 1))
+    return current.join(known_items.select("item_id"), "item_id", "left_semi").select(*CLEAN_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every invalid row of the log with its reason."""
+def read_quarantine(spark: SparkSession, root: str, known_items: DataFrame) -> DataFrame:
+    """Every invalid row of the log with its reason, without rows whose item has been listed since."""
     store = TableStore(spark, root)
     latest = store.latest_version("quarantine")
     schema = RATINGS_SCHEMA + ", reason STRING"
     if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[store.finished_path(f"quarantine/v={b}") for b in range(latest + 1)])
+    rows = spark.read.schema(schema).parquet(*[store.finished_path(f"quarantine/v={b}") for b in range(latest + 1)])
+    unknown = rows.where(F.col("reason") == UNKNOWN).join(known_items.select("item_id"), "item_id", "left_anti")
+    return rows.where(F.col("reason") != UNKNOWN).unionByName(unknown)
 
 
-# Running item statistics ---------------------------------------------------------------
+# Running totals --------------------------------------------------------------------------
 
 
-def item_changes(winners: DataFrame, before: DataFrame) -> DataFrame:
-    """What a batch's winners change per item: rows of item_id, n and total to add.
+def rating_month() -> F.Column:
+    """The first day of the UTC month in which a rating was given."""
+    return F.trunc(epoch_to_utc("epoch_s").cast("date"), "month")
 
-    A new pair adds one rating. A pair that ``before`` holds adds the difference between
-    its new and its old current rating.
-    """
+
+def current_changes(winners: DataFrame, before: DataFrame) -> DataFrame:
+    """What a batch's winners change in the clean table: item_id, epoch_s, rating and n, 1 for a row added and -1 for one replaced."""
     met = before.join(winners.select(*PAIR), PAIR, "left_semi")
     rows = met.select(*CLEAN_COLUMNS, F.lit(True).alias("old")).unionByName(winners.select(*CLEAN_COLUMNS, F.lit(False).alias("old")))
     order = F.struct("epoch_s", "received_at", "rating")
     pairs = rows.groupBy(*PAIR).agg(F.max(order).alias("now"), F.max(F.when(F.col("old"), order)).alias("was"))
-    return pairs.select(
-        "item_id",
-        F.when(F.col("was").isNull(), 1).otherwise(0).cast("bigint").alias("n"),
-        (F.col("now.rating") - F.coalesce("was.rating", F.lit(0.0))).alias("total"),
-    )
-
-
-def stream_item_stats(spark: SparkSession, source: DataFrame, known_items: DataFrame, root: str) -> None:
-    """Keep the count and sum of current ratings per item up to date from the stream, one version per batch."""
+    changed = pairs.where(~F.col("now").eqNullSafe(F.col("was")))
+    signed = F.array(F.struct(F.lit(1).alias("n"), F.col("now").alias("row")), F.struct(F.lit(-1).alias("n"), F.col("was").alias("row")))
+    rows = changed.select("item_id", F.inline(signed)).where(F.col("row").isNotNull())
+    return rows.select("item_id", "row.epoch_s", "row.rating", F.col("n").cast("long").alias("n"))
+
+
+def stream_totals(
+    spark: SparkSession,
+    source: DataFrame,
+    known_items: DataFrame,
+    root: str,
+    by_month: bool = False,
+    follow: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Keep the count and sum of current ratings per item, or per month and item, from the stream.
+
+    ``follow`` makes a result table of the totals, which is written anew after every batch.
+    """
     store = TableStore(spark, root)
+    keys = ["item_id", "month"] if by_month else ["item_id"]
 
     def save(batch: DataFrame, batch_id: int) -> None:
         winners = _save_batch(store, batch, batch_id, known_items)
-        changes = item_changes(winners, _winners(store, batch_id))
-        totals = store.read(f"item_totals/v={batch_id - 1}") if batch_id else spark.createDataFrame([], TOTALS_SCHEMA)
-        added = totals.unionByName(changes).groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        store.write_version(added, "item_totals", batch_id)
+        changes = current_changes(winners, _winners(store, batch_id)).withColumn("month", rating_month())
+        changes = changes.select(*keys, "n", (F.col("n") * F.col("rating")).alias("total"))
+        parts = store.read(f"totals/v={batch_id - 1}").unionByName(changes) if batch_id else changes
+        added = parts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        totals = store.write_version(added.where("n > 0"), "totals", batch_id)
+        if follow is not None:
+            store.write_version(follow(totals), "result", batch_id)
 
     _run(source, save, root)
 
 
-def read_item_stats(spark: SparkSession, root: str) -> DataFrame:
-    """item_id, n, avg_rating from the latest version."""
+def read_totals(spark: SparkSession, root: str, by_month: bool = False) -> DataFrame:
+    """The latest totals, also of items that no catalogue lists: item_id, month if kept by month, n and total."""
     store = TableStore(spark, root)
-    latest = store.latest_version("item_totals")
-    totals = spark.createDataFrame([], TOTALS_SCHEMA) if latest is None else store.read(f"item_totals/v={latest}")
-    return totals.select("item_id", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
+    latest = store.latest_version("totals")
+    if latest is None:
+        return spark.createDataFrame([], f"item_id BIGINT, {'month DATE, ' if by_month else ''}n BIGINT, total DOUBLE")
+    return store.read(f"totals/v={latest}")
+
+
+def read_item_stats(spark: SparkSession, root: str, known_items: DataFrame) -> DataFrame:
+    """item_id, n, avg_rating from the latest totals of items that the catalogue lists."""
+    listed = read_totals(spark, root).join(known_items.select("item_id"), "item_id", "left_semi")
+    return listed.select("item_id", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
