@@ -12,12 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.jaccard_join import meeting_components, shingle_arrays
 from ratewise.llm.splitters import draw_splitters, range_of
-from ratewise.llm.tables import map_batches, staged
+from ratewise.llm.tables import join_narrow, map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
 
 PERMUTATIONS = 128
@@ -69,21 +69,27 @@ def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id", text_col
 def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, component_id) of every document that has a near copy, by whole-number id.
 
-    Documents that share a band of their fingerprints are tried against the first document
-    of most of their bands, and then against all others that aren't connected to them yet;
-    pairs with a Jaccard similarity of at least ``percent`` / 100 over all shingles link.
+    Of equal texts only the first is compared. Documents that share a band of their
+    fingerprints are tried against the first document of most of their bands, and then
+    against all others that aren't connected to them yet; pairs with a Jaccard similarity of
+    at least ``percent`` / 100 over all shingles link. Texts without words have no copies.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    prints = fingerprint_documents(texts, "id")
+    texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    digests = staged(texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest")), "digests")
+    classes = staged(digests.groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "first_of_class")
+    members = staged(digests.join(classes, "digest").select("id", "class_id", "copies"), "classes")
+    unique = join_narrow(texts, members.where("id != class_id").select("id").distinct(), "id", "left_anti")
     width = 4 * BAND_PLACES
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))
-    keys = prints.select("id", F.explode(bands).alias("key")).distinct()
-    by_key = Window.partitionBy("key")
-    met = keys.select("key", "id", F.min("id").over(by_key).alias("leader"), F.max("id").over(by_key).alias("last"))
-    meetings = staged(met.where("leader < last").select("key", "id", "leader"), "meetings")
-    arrays = staged(shingle_arrays(texts.join(meetings.select("id").distinct(), "id", "left_semi"), SHINGLE_WORDS), "arrays")
+    keys = staged(fingerprint_documents(unique, "id").select("id", F.explode(bands).alias("key")).distinct(), "bands")
+    shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    meetings = staged(keys.join(shared.select("key", "leader"), "key"), "meetings")
+    arrays = staged(shingle_arrays(join_narrow(unique, meetings.select("id").distinct(), "id", "left_semi"), SHINGLE_WORDS), "arrays")
     sizes = arrays.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n")).distinct()
-    return meeting_components(meetings, arrays, sizes, percent).toDF(id_col, "component_id")
+    components = meeting_components(meetings, arrays, sizes, percent).withColumnRenamed("id", "class_id")
+    placed = members.join(components, "class_id", "left").where("copies > 1 or component is not null")
+    return placed.select(F.col("id").alias(id_col), F.coalesce("component", "class_id").alias("component_id")).distinct()
 
 
 def _edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import bpe, contamination, divergence, jaccard_join, licences, main_text, minhash, packing, quality, sharding, substrings, vector_search
+from ratewise.llm.tables import join_narrow, staged
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -48,10 +49,15 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of edited versions of them."""
-    found = minhash.edited_fingerprints(_table(spark, data_dir, "documents"))
+    """Fingerprints of all documents and of edited versions of them, and the group of near copies each is in.
+
+    ``component_id`` is the smallest doc_id among a document's near copies, itself included.
+    """
+    documents = _table(spark, data_dir, "documents")
+    near = staged(minhash.near_duplicates(documents), "near_copies")
     digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
-    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    found = minhash.edited_fingerprints(documents).select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return join_narrow(found, near, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,27 @@ def test_fingerprints_follow_the_next_document(documents):
     assert {near[i] for i in (3, *range(30, 42))} == {3} and near[80] == 20 and 15 not in near
 
 
+def test_likeness_is_near_the_jaccard_similarity_of_the_shingle_sets(spark):
+    def shingles(text):
+        words = text.lower().split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    # The same 400 words with ever more of them replaced from the end on.
+    texts = [" ".join(_text(1, 400).split(" ")[: 400 - cut] + _text(10 + cut, cut).split(" ")[:cut]) for cut in range(0, 400, 40)]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for row in edited_fingerprints(frame).collect():
+        here, after = shingles(texts[row.doc_id]), shingles(texts[row.doc_id - 1])
+        # Four standard errors of a share over 128 places.
+        assert abs(row.near_next - len(here & after) / len(here | after)) < 0.18
+
+
+def test_equal_texts_are_near_copies_and_wordless_ones_are_not(spark):
+    texts = [None, "", " ", "\t", _text(1, 50), _text(2, 50), _text(1, 50), _text(1, 50), "one", "one"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(frame).collect()} == {4: 4, 6: 4, 7: 4, 8: 8, 9: 8}
+    assert near_duplicates(frame.limit(0)).count() == 0
+
+
 def test_near_copies_are_found_among_many_documents_with_the_same_boilerplate(spark):
     texts = [f"{_text(50, 300)} {_text(3000 + i, 60)}" for i in range(60)]
     texts += [" ".join(t.split(" ")[:-12]) + f" {_text(4000 + i, 12)}" for i, t in enumerate(texts)]
