@@ -2,7 +2,8 @@
 
 Pages that mark their article with HTML's own elements tell which of their texts are
 content. Those texts are set anew into layouts that call their parts by other names, so
-that the labeller also learns pages without such elements.
+that the labeller also learns pages without such elements. If no page marks its article,
+the layouts are filled with the pages' sentences and short texts.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ KINDS = {
 }
 #: Names that say nothing about what an element holds.
 PLAIN_NAMES = ["", "", "", "row", "container", "wrapper", "col", "inner", "box", "block", "clearfix", "section", "group", "grid", "left", "x1"]
+#: Words that make a text a likely sentence.
+SENTENCE_WORDS = 8
 ALL_OTHER_NAMES = frozenset(name for names in OTHER_NAMES.values() for name in names)
 
 
@@ -92,15 +95,21 @@ def lay_out(rng: random.Random, content: list[str], others: list[str]) -> list[t
 
 
 def training_pages(pages: list[str], layouts: int, seed: int = 1) -> list[list[tuple[Block, bool]]]:
-    """The marked pages as they are, and ``layouts`` pages made of their texts."""
+    """The marked pages as they are, and ``layouts`` pages made of their texts.
+
+    Without any marked page, the layouts alone tell content from the rest: texts of at least
+    ``SENTENCE_WORDS`` words that are mostly no links fill their content.
+    """
     rng = random.Random(seed)
     marked = [[(block, marked_content(block)) for block in split_blocks(page)] for page in pages]
     marked = [page for page in marked if any(label for _, label in page)]
-    if not marked:
+    texts = marked or [[(b, len(b.text.split()) >= SENTENCE_WORDS and b.link_share < 0.5) for b in split_blocks(page)] for page in pages]
+    others = [block.text for page in texts for block, label in page if not label] or ["-"]
+    contents = [found for page in texts if (found := [block.text for block, label in page if label])]
+    if not contents:
         return []
-    others = [block.text for page in marked for block, label in page if not label] or ["-"]
     made = []
     for _ in range(layouts):
-        content = [block.text for block, label in rng.choice(marked) if label]
+        content = rng.choice(contents)
         made.append(lay_out(rng, content[: rng.randint(1, 30)], others))
     return marked + made

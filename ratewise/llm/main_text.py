@@ -185,9 +185,16 @@ class Labeller:
 
 
 def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> Labeller:
-    """Fit a labeller on ``SAMPLED_PAGES`` of the pages."""
-    sample = pages.where(F.length(html_col) > 0).orderBy(F.xxhash64(F.col(id_col)), html_col).limit(SAMPLED_PAGES)
-    return Labeller().fit(training_pages([r[0] for r in sample.select(html_col).collect()], LAYOUTS))
+    """Fit a labeller on ``SAMPLED_PAGES`` of the pages; equal rows count as one.
+
+    The pages are chosen by hashes, so that tasks send the driver no page but the chosen ones.
+    """
+    filled = pages.where(F.length(html_col) > 0).select(
+        F.xxhash64(F.col(id_col)).alias("draw"), F.xxhash64(F.col(id_col), F.col(html_col)).alias("key"), F.col(html_col).alias("html")
+    )
+    chosen = [r.key for r in filled.select("draw", "key").orderBy("draw", "key").limit(SAMPLED_PAGES).collect()]
+    sample = filled.where(F.col("key").isin(chosen)).groupBy("draw", "key").agg(F.min("html").alias("html")).orderBy("draw", "key")
+    return Labeller().fit(training_pages([r.html for r in sample.collect()], LAYOUTS))
 
 
 def _extract(batches: Iterator[pa.RecordBatch], labeller: Labeller) -> Iterator[pa.RecordBatch]:

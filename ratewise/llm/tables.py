@@ -33,12 +33,14 @@ def _then_tidy(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterato
         trim(0)
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str, rows: int = BATCH_ROWS) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str, rows: int | None = BATCH_ROWS) -> DataFrame:
     """``mapInArrow`` over batches of at most ``rows`` rows.
 
-    The size is a setting of the session that Spark reads when the job starts.
+    The size is a setting of the session that Spark reads when the job starts. With None
+    it is left alone, and only Spark's own bound on the bytes of a batch holds.
     """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    if rows is not None:
+        df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df.mapInArrow(partial(_then_tidy, function=function), schema)
 
 

@@ -25,18 +25,30 @@ CANDIDATES, QUERIES = 4096, 1024
 STEP = 16
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``rows`` rows, however Spark has cut them; the last may be shorter."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held)
+            whole = table.num_rows - table.num_rows % rows
+            yield from (table.slice(low, rows) for low in range(0, whole, rows))
+            held = table.slice(whole).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], rows: int, scale: float) -> Iterator[pa.RecordBatch]:
     """Blocks of ids and of whole-number components, dimension by dimension; shorter vectors end in zeros."""
-    for batch in batches:
-        for low in range(0, batch.num_rows, rows):
-            part = batch.slice(low, rows)
-            vectors = part.column("vector")
-            sizes = vectors.value_lengths().to_numpy()
-            width = int(sizes.max(initial=0))
-            matrix = np.zeros((part.num_rows, width), np.int64)
-            matrix[np.arange(width) < sizes[:, None]] = np.floor(vectors.flatten().to_numpy(zero_copy_only=False) * scale).astype(np.int64)
-            packed = [np.ascontiguousarray(x).tobytes() for x in (part.column("id").to_numpy(), matrix.T)]
-            yield pa.RecordBatch.from_arrays([*(pa.array([x], pa.binary()) for x in packed), pa.array([width], pa.int32())], ["ids", "columns", "width"])
+    for part in _in_blocks(batches, rows):
+        vectors = part.column("vector").combine_chunks()
+        sizes = vectors.value_lengths().to_numpy()
+        width = int(sizes.max(initial=0))
+        matrix = np.zeros((part.num_rows, width), np.int64)
+        matrix[np.arange(width) < sizes[:, None]] = np.floor(vectors.flatten().to_numpy(zero_copy_only=False) * scale).astype(np.int64)
+        packed = [np.ascontiguousarray(x).tobytes() for x in (part.column("id").to_numpy(), matrix.T)]
+        yield pa.RecordBatch.from_arrays([*(pa.array([x], pa.binary()) for x in packed), pa.array([width], pa.int32())], ["ids", "columns", "width"])
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +82,8 @@ def block_top(query: np.ndarray, query_id: int, ids: np.ndarray, columns: np.nda
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):  # one pair of blocks in memory at a time
+            row = batch.slice(at, 1).to_pylist()[0]
             ids, exact = _unpack(row["candidates"])
             query_ids, queries = _unpack(row["queries"])
             width = min(len(exact), len(queries))
@@ -94,24 +107,29 @@ def top_k(
     """The k candidates with the highest inner product for each query: query_id, rank, id, score.
 
     Components count as floor(scale * x). A row of ``vectors`` is no candidate for a query
-    with its own id. Ties go to the smaller id, and repeated rows count each. Vectors that
-    are null or hold null or non-finite components, and rows with a null id, take no part.
-    Where lengths differ, missing components count as zero. A query with fewer than k
-    candidates returns all. Scores must fit into 64 bits.
+    with its own id. Ties go to the smaller id, and repeated rows count each. A query id that
+    occurs more than once is asked once, with the smallest of its vectors. Vectors that are null or hold null or
+    non-finite components, and rows with a null id, take no part. Where lengths differ,
+    missing components count as zero. A query with fewer than k candidates returns all.
+    Scores must fit into 64 bits.
     """
 
-    def packed(rows: DataFrame, size: int) -> DataFrame:
+    def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
         finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        used = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(F.col("id").isNotNull() & finite)
-        return map_batches(used, partial(_pack, rows=size, scale=scale), "ids binary, columns binary, width int", rows=size)
+        return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where(F.col("id").isNotNull() & finite)
 
-    number = F.row_number().over(Window.orderBy(F.xxhash64("ids"))) - 1  # of blocks, not of vectors
-    asked = staged(packed(queries, QUERIES), "queries")
-    asked = staged(asked.select(number.alias("block"), F.struct("ids", "columns", "width").alias("queries")), "query_blocks")
-    blocks = staged(packed(vectors, CANDIDATES).select(F.struct("ids", "columns", "width").alias("candidates")), "candidate_blocks")
+    def packed(rows: DataFrame, size: int) -> DataFrame:
+        return map_batches(rows, partial(_pack, rows=size, scale=scale), "ids binary, columns binary, width int", rows=None)
+
+    once = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = staged(packed(once, QUERIES).withColumn("key", F.monotonically_increasing_id()), "queries")
+    number = F.row_number().over(Window.orderBy("key")) - 1  # one task numbers the blocks' keys; no vector passes through it
+    asked = asked.join(asked.select("key", number.alias("block")), "key").select("block", F.struct("ids", "columns", "width").alias("queries"))
+    asked = staged(asked, "query_blocks")
+    blocks = staged(packed(usable(vectors), CANDIDATES).select(F.struct("ids", "columns", "width").alias("candidates")), "candidate_blocks")
     met = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(asked.count() - 1, 0))))).join(asked, "block")
-    found = map_batches(met.select("candidates", "queries"), partial(_search, k=k), "query_id long, id long, score long", rows=4)
+    found = map_batches(met.select("candidates", "queries"), partial(_search, k=k), "query_id long, id long, score long", rows=None)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -39,6 +39,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert np.mean(right[:120]) >= 0.99 and np.mean(right[120:]) >= 0.9
 
 
+def test_main_text_without_any_marked_page(spark):
+    made = [
+        _page(i, ("<div class='post-content'>", "</div>"), ("<div class=menu>", "</div>"), "<div class='comments'><p>I like this text a lot.</p></div>")
+        for i in range(150)
+    ]
+    frame = spark.createDataFrame([(i, "u", page, "x") for i, (page, _) in enumerate(made)] * 2, SCHEMA)
+    got = {r.page_id: r.text for r in extract_main_text(frame, train_labeller(frame)).collect()}
+    assert np.mean([got[i] == text for i, (_, text) in enumerate(made)]) >= 0.8
+    assert extract_main_text(frame.limit(0), train_labeller(frame.limit(0))).count() == 0
+
+
 def test_blocks_keep_inline_text_together():
     blocks = split_blocks("<div>a<b>b</b> c<!-- x --> d<p>e<br>f</div>g")
     assert [b.text for b in blocks] == ["ab c d", "e", "f", "g"]
@@ -60,3 +71,14 @@ def test_top_k_equals_brute_force(spark):
         expected |= {(q, rank): (i, scores[i]) for rank, i in enumerate(best, 1)}
     assert got == expected
     assert top_k(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    frame = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    asked = spark.createDataFrame([rows[3], rows[3], (5, None)], frame.schema)
+    got = [(r.query_id, r["rank"], r.vec_id) for r in top_k(frame, asked, k=3).orderBy("rank").collect()]
+    assert got == [(3, 1, 7), (3, 2, 6), (3, 3, 5)]
+    assert spark.conf.get(size) == before
