@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc, lambda_grid
@@ -22,11 +22,12 @@ from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
 from ratewise.plans import bias_model as bm
-from ratewise.plans import model_update, tuning
+from ratewise.plans import item_curves, model_update, tuning
 from ratewise.plans import latent_factors as lf
 from ratewise.plans.joint_model import fit_joint_bias_model as joint_fit
 from ratewise.plans.joint_model import joint_predictions
 from ratewise.plans.joint_sweep import joint_curve
+from ratewise.plans.rmse_intervals import rmse_intervals as resampled_rmse
 from ratewise.plans.stages import SPLIT_COLUMNS, SPLIT_SCHEMA, Stages
 from ratewise.plans.store import TableStore
 from ratewise.session import checkpoint_dir
@@ -571,6 +572,29 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return models(spark, data_dir).leaderboard
 
 
+def rmse_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard with a bootstrap interval of each RMSE, and how surely it beats the target and the model before."""
+    m = models(spark, data_dir)
+
+    def build() -> DataFrame:
+        board = m.leaderboard.orderBy("position").collect()  # nine rows
+        fit = m.fit(sorted({0.0} | {row.lam for row in board if row.lam is not None}))
+        scored = bm.attach_effects(m.st.validation.select("user_id", "item_id", "rating"), fit)
+        predictions = bm.ladder_predictions(scored, fit.mu or 0.0)
+
+        def error(model: str, lam: float | None) -> Column:
+            if model == "mean":
+                return F.col("rating") - F.lit(float(fit.mu or 0.0))
+            if lam is None:
+                return F.lit(None).cast("double")
+            return F.col("rating") - predictions[model.removesuffix("_reg")][list(fit.lambdas).index(lam)]
+
+        found = resampled_rmse(scored, [error(row.model, row.lam) for row in board], tuning.TARGET_RMSE)
+        return m.leaderboard.select("position", "model", "lam", "rmse").join(found, "position", "left")
+
+    return m.st.store.materialize("rmse_intervals", build)
+
+
 def nested_holdout_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages(spark, data_dir)
     return st.store.materialize(
@@ -678,21 +702,53 @@ def _latent_factors(spark: SparkSession, data_dir: str, lam: float, rank: int, r
     return m.st.store.materialize(f"latent_factors/{lam}-{rank}-{reg}", lambda: lf.fit_latent_factors(m.train_residuals(lam), rank, reg))
 
 
+def _rmse_rows(scored: DataFrame, errors: dict[str, Column], lam: float) -> DataFrame:
+    """model, lam, rmse, meets_target: one row per named error."""
+    found = scored.agg(*[F.sqrt(F.avg(e * e)).alias(name) for name, e in errors.items()])
+    rows = found.select(F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("rmse")) for name in errors])).alias("row"))
+    return rows.select("row.model", F.lit(float(lam)).alias("lam"), "row.rmse", (F.col("row.rmse") < F.lit(tuning.TARGET_RMSE)).alias("meets_target"))
+
+
 def latent_factor_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_FULL_LAMBDA, rank: int = 10, reg: float = 10.0) -> DataFrame:
     """Validation RMSE of the full model with and without taste vectors: model, lam, rmse, meets_target."""
     m = models(spark, data_dir)
 
     def build() -> DataFrame:
         scored = lf.add_taste(m.scored(lam), _latent_factors(spark, data_dir, lam, rank, reg))
-        predictions = {"full": F.col("prediction"), "full_and_taste": F.col("prediction") + F.col("taste")}
-        errors = {name: F.col("rating") - p for name, p in predictions.items()}
-        found = scored.agg(*[F.sqrt(F.avg(e * e)).alias(name) for name, e in errors.items()])
-        rows = found.select(F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("rmse")) for name in errors])).alias("row"))
-        return rows.select("row.model", F.lit(float(lam)).alias("lam"), "row.rmse", (F.col("row.rmse") < F.lit(tuning.TARGET_RMSE)).alias("meets_target"))
+        full = F.col("rating") - F.col("prediction")
+        return _rmse_rows(scored, {"full": full, "full_and_taste": full - F.col("taste")}, lam)
 
     return m.st.store.materialize(f"latent_factor_rmse/{lam}-{rank}-{reg}", build)
 
 
+def _item_curves(spark: SparkSession, data_dir: str, lam: float, smooth: float) -> DataFrame:
+    m = models(spark, data_dir)
+    return m.st.store.materialize(
+        f"item_curves/{lam}-{smooth}", lambda: item_curves.fit_item_curves(m.train_residuals(DEFAULT_FULL_LAMBDA), lam, smooth)
+    )
+
+
+def item_effects_over_time(spark: SparkSession, data_dir: str, lam: float = 1.75, smooth: float = 100.0) -> DataFrame:
+    """Each train item's appeal by month, as a smooth curve on top of the full model.
+
+    Also writes what the curves are worth, see ``item_curve_rmse``.
+    """
+    item_curve_rmse(spark, data_dir, lam, smooth)
+    return item_curves.curve_rows(_item_curves(spark, data_dir, lam, smooth))
+
+
+def item_curve_rmse(spark: SparkSession, data_dir: str, lam: float = 1.75, smooth: float = 100.0) -> DataFrame:
+    """Validation RMSE of the full model with and without the items' monthly curves: model, lam, rmse, meets_target."""
+    m = models(spark, data_dir)
+
+    def build() -> DataFrame:
+        left = bm.full_residuals(m.st.validation, m.fit([DEFAULT_FULL_LAMBDA]), keep=["rated_at"])
+        scored = item_curves.add_curve(left, _item_curves(spark, data_dir, lam, smooth))
+        return _rmse_rows(scored, {"full": F.col("residual"), "full_and_curves": F.col("residual") - F.col("curve")}, DEFAULT_FULL_LAMBDA)
+
+    return m.st.store.materialize(f"item_curve_rmse/{lam}-{smooth}", build)
+
+
 # Whole runs ------------------------------------------------------------------------------
 
 
