@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import epoch_to_utc, lambda_grid
-from ratewise.operators import approx, distributions, genres, profile, ranking, recommend, residuals, retitled, similarity, split, stats, time_split
+from ratewise.operators import approx, audience, distributions, genres, profile, ranking, recommend, residuals, retitled, similarity, split, stats, time_split
 from ratewise.operators.cleaning import current_ratings
 from ratewise.operators.joins import attach_items as attach_items_op
 from ratewise.operators.joins import attach_items_as_of as attach_items_as_of_op
@@ -721,6 +721,18 @@ def latent_factor_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_
     return m.st.store.materialize(f"latent_factor_rmse/{lam}-{rank}-{reg}", build)
 
 
+def core_ratings(spark: SparkSession, data_dir: str, min_user: int = 20, min_item: int = 20) -> DataFrame:
+    """The clean ratings among users and items that all have enough ratings among each other, written as a table."""
+    st = stages(spark, data_dir)
+    return st.inputs.materialize(f"core_ratings/{min_user}-{min_item}", lambda: audience.core_ratings(st.clean_ratings, min_user, min_item))
+
+
+def active_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month and genre, the ratings of the twelve months up to then and the different users who gave them."""
+    st = stages(spark, data_dir)
+    return audience.active_raters(st.clean_ratings, st.catalog)
+
+
 def _item_curves(spark: SparkSession, data_dir: str, lam: float, smooth: float) -> DataFrame:
     m = models(spark, data_dir)
     return m.st.store.materialize(

@@ -498,6 +498,20 @@ TRENDING_ITEMS_SQL = STAGES_SQL + """
 SELECT month, CAST(position AS INTEGER) AS position, item_id, title, n, n_before
 FROM placed JOIN catalog USING (item_id) WHERE position <= 10"""
 
+ACTIVE_RATERS_SQL = STAGES_SQL + """
+, rated AS (
+  SELECT user_id, date_trunc('month', make_timestamp(epoch_s * 1000000)) AS month, string_split(genres, '|') AS genres
+  FROM clean LEFT JOIN catalog USING (item_id)
+), tagged AS (
+  SELECT user_id, month, unnest(list_distinct(genres)) AS genre FROM rated
+  UNION ALL SELECT user_id, month, NULL FROM rated
+), months AS (
+  SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM rated
+)
+SELECT CAST(m.month AS DATE) AS month, genre, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM months m JOIN tagged t ON t.month <= m.month AND t.month > m.month - INTERVAL 12 MONTH
+GROUP BY 1, 2"""
+
 ANALYSIS_ENTRY_SQL = MODEL_LEADERBOARD_SQL
 
 # Train rows with the residual of the full model at lambda 1.75 (null where a genre effect is missing).

@@ -19,7 +19,7 @@ ORDERED = {"sort_ratings", "preview", "temporal_drift", "rating_frequencies", "g
 # The input with nulls, repeated rows and repeated keys gets the ingest and model jobs.
 ODD = ["clean_ratings", "current_catalog", "parse_rating_lines", "train_validation_split", "item_stats",
        "genre_rating_stats_substring", "model_leaderboard", "predict", "temporal_drift", "user_genre_affinity",
-       "stream_item_stats", "trending_items", "time_holdout_split", "time_holdout_leaderboard", "attach_items_as_of", "score_new_ratings",
+       "stream_item_stats", "trending_items", "active_raters", "time_holdout_split", "time_holdout_leaderboard", "attach_items_as_of", "score_new_ratings",
        "recommend_items", "recommendation_quality"]
 
 
