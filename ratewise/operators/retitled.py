@@ -77,7 +77,8 @@ def _near_titles(titles: DataFrame) -> DataFrame:
     moved = long.select("first", F.explode(_moved_third_keys(year, text)).alias("key"))
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnRenamed("first", "other"), "key").where("first != other")
+        # A title has hundreds of keys, which Spark's estimate leaves out: it would broadcast them all.
+        return left.join(right.withColumnRenamed("first", "other").hint("merge"), "key").where("first != other")
 
     pairs = meet(short, short).where("first > other").unionByName(meet(thirds, moved))
     pairs = pairs.select(F.greatest("first", "other").alias("later"), F.least("first", "other").alias("earlier")).distinct()

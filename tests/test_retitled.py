@@ -4,7 +4,7 @@ import random
 
 from compare import data_dir
 
-from ratewise.operators.retitled import match_retyped_titles
+from ratewise.operators.retitled import _near_titles, match_retyped_titles
 from ratewise.plans import analysis
 
 SCHEMA = "item_id bigint, title string, release_year int"
@@ -64,3 +64,11 @@ def test_catalogue_matches_a_comparison_of_all_pairs(spark):
     items = [(r.item_id, r.title, r.release_year) for r in analysis.current_catalog(spark, folder).collect()]
     found = _found(analysis.match_retyped_titles(spark, folder))
     assert found == _all_pairs(items) and found
+
+
+def test_the_keys_of_titles_are_never_broadcast(spark):
+    titles = spark.createDataFrame([(1999, "the long road", 1), (1999, "the long rode", 2)], "release_year int, compared string, first long")
+    found = _near_titles(titles)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [key") == 2
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 2)]
