@@ -19,6 +19,7 @@ from ratewise.llm.jaccard_join import meeting_components, shingle_arrays
 from ratewise.llm.splitters import draw_splitters, range_of
 from ratewise.llm.tables import join_narrow, map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
+from ratewise.session import free_shuffles
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
@@ -74,6 +75,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     against all others that aren't connected to them yet; pairs with a Jaccard similarity of
     at least ``percent`` / 100 over all shingles link. Texts without words have no copies.
     """
+    free_shuffles(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     digests = staged(texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest")), "digests")

@@ -281,3 +281,12 @@ def test_no_pair_is_tried_twice(spark, monkeypatch):
     frame = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate(texts)], SCHEMA)
     jaccard_components(frame, n_words=1, percent=80).count()
     assert len(tried) > len(texts) and len(tried) == len(set(tried))
+
+
+def test_the_search_for_near_copies_leaves_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spark.conf.set(setting, "false")
+    words = "one two three four five six seven"
+    found = near_duplicates(spark.createDataFrame([(1, words), (2, words), (3, "other")], "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1)}
+    assert spark.conf.get(setting) == "true"
