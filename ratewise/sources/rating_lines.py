@@ -70,4 +70,4 @@ def merge_into_clean(clean: DataFrame, valid_lines: DataFrame) -> DataFrame:
 
     The merge is a maximum per pair, so rerunning the same drops changes nothing.
     """
-    return current_ratings(clean.select(*CLEAN_COLUMNS).unionByName(valid_lines.select(*CLEAN_COLUMNS)), null_arrival_last=True)
+    return current_ratings(clean.select(*CLEAN_COLUMNS).unionByName(valid_lines.select(*CLEAN_COLUMNS)))

@@ -1,9 +1,11 @@
 """The stratified split: exact sizes, no lost rows, known keys, order-free."""
 
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import ceil_fraction
 from ratewise.operators.split import flag_validation, stratified_holdout
+from ratewise.plans.analysis import stages
 
 
 def _ratings(spark, n_users=40, n_items=30):
@@ -69,3 +71,9 @@ def test_only_rating_of_an_item_returns_to_train(spark):
         row = flag_validation(drawn, df.columns).where(F.col("item_id") == 99).first()
         assert row.is_validation is False
     assert held_once
+
+
+def test_the_split_is_the_only_written_table_with_item_texts(spark):
+    st = stages(spark, data_dir("sf0.001"))
+    assert st.split.count() == st.clean_ratings.count()
+    assert "title" in st.train.columns and not st.inputs.exists("attached")
