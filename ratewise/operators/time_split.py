@@ -11,8 +11,8 @@ very active user (possibly a third of all rows) into one task. Instead the
 rows are range-partitioned on (user_id, rated_at, item_id), which splits such
 a user over many partitions, and each row is ranked inside its (partition,
 user) group, which is bounded by the partition size. The number of the user's
-rows in earlier partitions is added from a table with one row per partition
-and user (a user spans at most all partitions). The ranked rows are written
+rows in earlier partitions is added from a table of the users that span
+partitions, at most two for each partition. The ranked rows are written
 once, so partition ids stay fixed if a stage is recomputed.
 """
 
@@ -39,19 +39,24 @@ def rank_in_user(df: DataFrame, partitions: int, time: str = "rated_at", write=N
     """
     ranged = df.repartitionByRange(partitions, "user_id", time, "item_id").withColumn("_pid", F.spark_partition_id())
     in_part = Window.partitionBy("_pid", "user_id").orderBy(time, "item_id")
-    ranked = ranged.withColumn("_r", F.row_number().over(in_part))
+    whole_part = Window.partitionBy("_pid", "user_id")
+    ranked = ranged.withColumn("_r", F.row_number().over(in_part)).withColumn("_c", F.count(F.lit(1)).over(whole_part))
+    ranked = ranked.where("user_id is not null")
     if write is not None:
         ranked = write(ranked)
-    per_part = ranked.groupBy("_pid", "user_id").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
+    by_user = Window.partitionBy("user_id")
+    before = by_user.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranked.where("_r = 1").select(
         "_pid",
         "user_id",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(Window.partitionBy("user_id")).alias("n_user"),
+        F.sum("_c").over(by_user).alias("_n"),
+        F.count(F.lit(1)).over(by_user).alias("_parts"),
     )
-    return ranked.join(offsets, ["_pid", "user_id"]).select(
-        *df.columns, (F.col("_off") + F.col("_r")).alias("pos"), "n_user"
+    # Only a partition's first and last user can be in others too: at most two rows a partition.
+    spread = F.broadcast(offsets.where("_parts > 1").drop("_parts"))
+    return ranked.join(spread, ["_pid", "user_id"], "left").select(
+        *df.columns, (F.coalesce("_off", F.lit(0)) + F.col("_r")).alias("pos"), F.coalesce("_n", "_c").alias("n_user")
     )
 
 

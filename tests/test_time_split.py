@@ -57,3 +57,20 @@ def test_share_is_exact_decimal(spark):
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, rated_at timestamp")
     held = sorted(r.item_id for r in latest_holdout(df, 0.1, partitions=3).where("held").collect())
     assert held == [27, 28, 29]
+
+
+def test_ranked_rows_are_not_shuffled_again(spark, scratch_dir):
+    def write(df):
+        df.write.parquet(f"{scratch_dir}/ranked")
+        return spark.read.parquet(f"{scratch_dir}/ranked")
+
+    rows = _rows()
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, rated_at timestamp")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = rank_in_user(df, 6, write=write)
+        assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
+        assert {(r.user_id, r.item_id): r.pos for r in ranked.collect()} == _brute(rows, 0.1)[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
