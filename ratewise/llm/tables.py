@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import checkpoint_dir
+from ratewise.session import checkpoint_dir, free_shuffles
 
 #: Rows of (at most) a few numbers each that are copied to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -47,10 +47,12 @@ def map_batches(df: DataFrame, function: Callable, schema: str, rows: int | None
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the session's shared checkpoint folder and read it back.
 
-    Later steps then start from files that survive lost executors.
+    Later steps then start from files that survive lost executors, and the shuffle files behind
+    them are freed.
     """
+    free_shuffles(df.sparkSession)
     path = f"{checkpoint_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
