@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.jaccard_join import meeting_components, shingle_arrays
 from ratewise.llm.splitters import draw_splitters, range_of
-from ratewise.llm.tables import join_narrow, map_batches, staged
+from ratewise.llm.tables import discard, join_narrow, map_batches, staged
 from ratewise.llm.words import blocks, random_words, shingle_hashes, text_buffers, word_hashes
 from ratewise.session import free_shuffles
 
@@ -74,6 +74,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     fingerprints are tried against the first document of most of their bands, and then
     against all others that aren't connected to them yet; pairs with a Jaccard similarity of
     at least ``percent`` / 100 over all shingles link. Texts without words have no copies.
+    The tables of bands and shingles are deleted once read, as they may be as large as the texts.
     """
     free_shuffles(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -81,15 +82,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, id_col: str = "doc_
     digests = staged(texts.select("id", F.md5(F.col("text").cast("binary")).alias("digest")), "digests")
     classes = staged(digests.groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "first_of_class")
     members = staged(digests.join(classes, "digest").select("id", "class_id", "copies"), "classes")
+    discard(digests, classes)
     unique = join_narrow(texts, members.where("id != class_id").select("id").distinct(), "id", "left_anti")
     width = 4 * BAND_PLACES
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("fingerprint", i * width + 1, F.lit(width))))
     keys = staged(fingerprint_documents(unique, "id").select("id", F.explode(bands).alias("key")).distinct(), "bands")
     shared = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     meetings = staged(keys.join(shared.select("key", "leader"), "key"), "meetings")
+    discard(keys)
     arrays = staged(shingle_arrays(join_narrow(unique, meetings.select("id").distinct(), "id", "left_semi"), SHINGLE_WORDS), "arrays")
     sizes = arrays.select("id", (F.octet_length("hashes") / 8).cast("long").alias("n")).distinct()
     components = meeting_components(meetings, arrays, sizes, percent).withColumnRenamed("id", "class_id")
+    discard(meetings, arrays)
     placed = members.join(components, "class_id", "left").where("copies > 1 or component is not null")
     return placed.select(F.col("id").alias(id_col), F.coalesce("component", "class_id").alias("component_id")).distinct()
 

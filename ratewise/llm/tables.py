@@ -6,11 +6,13 @@ import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.plans.store import delete_folder
 from ratewise.session import checkpoint_dir, free_shuffles
 
 #: Rows of (at most) a few numbers each that are copied to every executor; more are joined by a shuffle.
@@ -19,6 +21,9 @@ BROADCAST_ROWS = 2_000_000
 #: Rows that a Python worker takes at once. Texts are long, so Spark's 10,000 would need much memory.
 BATCH_ROWS = 500
 
+#: Folders of the tables that this run has written.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _then_tidy(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
     """Run ``function``, then give freed memory back to the system.
@@ -53,7 +58,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     free_shuffles(df.sparkSession)
     path = f"{checkpoint_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STAGED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned in this run and that nothing reads any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, _STAGED.pop(table))
 
 
 def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from ratewise.llm.packing import pack_documents, packed_sequences, plan_bins
 from ratewise.llm.quality import select_good
 from ratewise.llm.sharding import shard_records
 from ratewise.llm.substrings import remove_repeats
+from ratewise.session import checkpoint_dir
 
 SCHEMA = "doc_id BIGINT, text STRING, id STRING, key STRING, n BIGINT, size STRING, shard STRING"
 WORDS = ["".join(random.Random(i).choices("abcdefghij", k=4)) for i in range(3000)]
@@ -190,6 +192,17 @@ def test_equal_texts_are_near_copies_and_wordless_ones_are_not(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_the_near_copy_search_leaves_no_table_of_bands_or_shingles(spark):
+    def tables():
+        return {path for name in ("digests", "bands", "meetings", "arrays") for path in Path(checkpoint_dir(spark), "llm").glob(f"{name}-*")}
+
+    before = tables()
+    texts = [_text(1, 80), _edit(_text(1, 80), 80, 5), _text(2, 80)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=50)
+    assert tables() == before
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0}
+
+
 def test_near_copies_are_found_among_many_documents_with_the_same_boilerplate(spark):
     texts = [f"{_text(50, 300)} {_text(3000 + i, 60)}" for i in range(60)]
     texts += [" ".join(t.split(" ")[:-12]) + f" {_text(4000 + i, 12)}" for i, t in enumerate(texts)]
